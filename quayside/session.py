@@ -63,14 +63,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it back.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and return a DataFrame reading it.
 
-    Used by iterative jobs so that plans stay short and a lost executor does not force a
-    recomputation of every earlier iteration.
+    Used by iterative jobs so that plans stay short and a lost executor costs one step, not every
+    earlier one.  A Parquet write computes the input once (``checkpoint()`` without caching computes
+    it twice) and the read-back carries file statistics for adaptive planning.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def quote_ident(name: str) -> str:
