@@ -57,7 +57,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (one row per file), so line numbers are exact whatever the split size;
     parallelism comes from the number of files.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), "value"
     )
     return feed_files_as_lines(files)

@@ -45,8 +45,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    root = _data_root()
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
+    odd = os.path.join(_data_root(), "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to TEST_DATA_DIR")
     return odd
