@@ -68,50 +68,59 @@ def split_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     Returns (exposures, limits, rejected).  Entity rows carry ``value_date`` (bigint yyyyMMdd) in
     front; rejected rows are (file_name, reason) with reason 'malformed' or 'no_value_date'.
     """
-    parsed = parse_documents(docs)
-    accepted = parsed.where(F.col("well_formed") & F.col("value_date").isNotNull())
-    exposures = exposure_elements(accepted).select("value_date", "e.*")
-    limits = limit_elements(accepted).select("value_date", "l.*")
-    rejected = parsed.where(~F.col("well_formed") | F.col("value_date").isNull()).select(
+    # Parsed once and materialised: three outputs derive from it, and parsing dominates the cost.
+    parsed = cut_lineage(parse_documents(docs), "parsed_docs")
+    exposures = exposure_elements(parsed, "accepted").select("value_date", "e.*")
+    limits = limit_elements(parsed, "accepted").select("value_date", "l.*")
+    rejected = parsed.where(~F.col("accepted")).select(
         "file_name", F.when(~F.col("well_formed"), "malformed").otherwise("no_value_date").alias("reason")
     )
     return flatten_structs(exposures), flatten_structs(limits), rejected
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _staged_dates(spark: SparkSession, folder: str) -> list[str]:
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith("value_date="))
 
 
 def convert_to_json(docs: DataFrame, dest: str) -> DataFrame:
     """Write accepted documents' exposures to ``<dest>/exposure_<date>`` and limits to
     ``<dest>/limit_<date>`` as JSON Lines, and rejected documents to ``<dest>/_rejected``.
 
-    The flattened rows are first staged once as Parquet partitioned by value date; each folder is
-    then written from its own partition (partition pruning), so the documents are parsed once.
-    Every target folder is checked before anything is written: if one exists, nothing is written.
-    An entity without records on a date gets no folder.  Returns the exposures written, with the
-    value date taken from the folder name.
+    Each entity is written by one parallel job partitioned by value date into a staging folder next
+    to ``dest``; each date's folder is then renamed to its final name (a metadata operation).  All
+    target names are checked before the first rename: if one exists, no target is touched.  An
+    entity without records on a date gets no folder.  Returns the exposures written, with the value
+    date taken from the folder name.
     """
     spark = docs.sparkSession
     exposures, limits, rejected = split_documents(docs)
-    stage = scratch_dir(spark, "xml_stage")
-    exposures.write.partitionBy("value_date").parquet(f"{stage}/exposure")
-    limits.write.partitionBy("value_date").parquet(f"{stage}/limit")
+    stage = scratch_dir(spark, "xml_json_stage")
+    exposures.write.partitionBy("value_date").json(f"{stage}/exposure")
+    limits.write.partitionBy("value_date").json(f"{stage}/limit")
 
-    plans = []
+    moves = []
     for entity in ("exposure", "limit"):
-        staged = spark.read.parquet(f"{stage}/{entity}")
-        dates = [r[0] for r in staged.select("value_date").distinct().orderBy("value_date").collect()]
-        for d in dates:
-            plans.append((entity, d, entity_folder(dest, entity, d)))
-    clashes = [p for _, _, p in plans if _exists(spark, p)]
+        for d in _staged_dates(spark, f"{stage}/{entity}"):
+            moves.append((f"{stage}/{entity}/value_date={d}", entity_folder(dest, entity, d)))
+    fs, dest_root = _fs(spark, dest)
+    clashes = [target for _, target in moves if _fs(spark, target)[0].exists(_fs(spark, target)[1])]
     if clashes:
         raise FileExistsError(f"target folders already exist: {clashes}")
-    for entity, d, path in plans:
-        rows = spark.read.parquet(f"{stage}/{entity}").where(F.col("value_date") == d).drop("value_date")
-        rows.write.mode("errorifexists").json(path)
+    fs.mkdirs(dest_root)
+    for source, target in moves:
+        sfs, spath = _fs(spark, source)
+        if not sfs.rename(spath, _fs(spark, target)[1]):
+            raise OSError(f"could not move {source} to {target}")
     rejected.write.mode("errorifexists").parquet(f"{dest.rstrip('/')}/_rejected")
     return read_json_exposures(spark, dest, exposures.schema)
 
@@ -159,15 +168,14 @@ def xml_convert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------------
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """Accepted documents with identical content counted once, under the smallest file name.
+    """Documents with identical content counted once, under the smallest file name, parsed.
 
     Content is compared through its SHA-256 digest and length, so only 40-byte keys are shuffled,
-    never the documents.  Returns the parsed documents (file_name, well_formed, value_date, doc).
+    never the documents.  Use the element readers with ``rows="accepted"`` on the result.
     """
     keyed = docs.select("file_name", F.sha2("content", 256).alias("__digest"), F.length("content").alias("__len"))
     keep = keyed.groupBy("__digest", "__len").agg(F.min("file_name").alias("file_name")).select("file_name")
-    parsed = parse_documents(docs.join(keep, "file_name", "left_semi"))
-    return parsed.where(F.col("well_formed") & F.col("value_date").isNotNull())
+    return parse_documents(docs.join(keep, "file_name", "left_semi"))
 
 
 def exposures_by_party(exposures: DataFrame) -> DataFrame:
@@ -182,7 +190,7 @@ def exposures_by_party(exposures: DataFrame) -> DataFrame:
 
 def exposure_by_counterparty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total exposure per value date, counterparty and currency."""
-    return exposures_by_party(exposure_elements(distinct_documents(_docs(spark, tables_dir))))
+    return exposures_by_party(exposure_elements(distinct_documents(_docs(spark, tables_dir)), "accepted"))
 
 
 def limits_per_date(limits: DataFrame) -> DataFrame:
@@ -220,8 +228,8 @@ def limit_usage(exposures: DataFrame, limits: DataFrame) -> DataFrame:
 
 def limit_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per value date and counterparty limit: exposure used, utilization and breach status."""
-    parsed = cut_lineage(distinct_documents(_docs(spark, tables_dir)), "accepted_docs")
-    return limit_usage(exposure_elements(parsed), limit_elements(parsed))
+    parsed = cut_lineage(distinct_documents(_docs(spark, tables_dir)), "distinct_docs")
+    return limit_usage(exposure_elements(parsed, "accepted"), limit_elements(parsed, "accepted"))
 
 
 def exposure_deltas(exposures: DataFrame) -> DataFrame:
@@ -242,12 +250,12 @@ def exposure_deltas(exposures: DataFrame) -> DataFrame:
 
 def exposure_date_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each exposure, the change in amount since the previous value date it was reported on."""
-    return exposure_deltas(exposure_elements(distinct_documents(_docs(spark, tables_dir))))
+    return exposure_deltas(exposure_elements(distinct_documents(_docs(spark, tables_dir)), "accepted"))
 
 
 def limit_tree_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every limit placed in its tree per value date: root, depth and number of descendants."""
-    lim = limits_per_date(limit_elements(distinct_documents(_docs(spark, tables_dir))))
+    lim = limits_per_date(limit_elements(distinct_documents(_docs(spark, tables_dir)), "accepted"))
     placed = tree_rollup(lim.select("value_date", "limit_id", "parent_id"), ["value_date"], "limit_id", "parent_id")
     return placed.select("value_date", "limit_id", F.col("root").alias("root_id"), "depth", "n_descendants")
 
@@ -281,5 +289,5 @@ def party_check(exposures: DataFrame, counterparties: DataFrame) -> DataFrame:
 
 def exposure_party_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each exposure's party checked against the counterparty master."""
-    exposures = exposure_elements(distinct_documents(_docs(spark, tables_dir)))
+    exposures = exposure_elements(distinct_documents(_docs(spark, tables_dir)), "accepted")
     return party_check(exposures, read_table(spark, tables_dir, "src_counterparty"))

@@ -54,14 +54,37 @@ HEADER_TEXT = StructType([StructField("ValueDate", StringType()), StructField(CO
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "true"}
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over all task slots when the input has fewer partitions than slots.
+
+    Parsing costs far more than moving the text (about a megabyte per second per task), so a table
+    stored in few large row groups is shuffled round-robin first; a table that already arrives in
+    enough partitions is left alone.
+    """
+    slots = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < slots:
+        return docs.repartition(slots)
+    return docs
+
+
 def parse_documents(docs: DataFrame, schema: StructType = DOCUMENT_TEXT) -> DataFrame:
-    """(file_name, content) -> (file_name, well_formed, value_date, doc) with ``doc`` the parsed root."""
-    parsed = docs.select("file_name", F.from_xml(F.col("content"), schema, PARSE_OPTIONS).alias("doc"))
+    """(file_name, content) -> (file_name, well_formed, value_date, accepted, doc).
+
+    ``doc`` is the parsed root; ``accepted`` means well formed with a ValueDate.  Callers must not
+    filter on these columns before materialising them: the optimizer would push the predicate
+    below the parse and evaluate ``from_xml`` once per reference.  The element readers below select
+    rows with ``when`` inside the explode instead.
+    """
+    parsed = spread(docs).select(
+        "file_name", F.from_xml(F.col("content"), schema, PARSE_OPTIONS).alias("doc")
+    )
     well_formed = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    value_date = F.when(well_formed, F.col("doc.ValueDate").try_cast("bigint"))
     return parsed.select(
         "file_name",
         well_formed.alias("well_formed"),
-        F.when(well_formed, F.col("doc.ValueDate").try_cast("bigint")).alias("value_date"),
+        value_date.alias("value_date"),
+        (well_formed & value_date.isNotNull()).alias("accepted"),
         "doc",
     )
 
@@ -113,17 +136,18 @@ def typed_limit(x: Column) -> Column:
     )
 
 
-def exposure_elements(parsed: DataFrame) -> DataFrame:
-    """One row per Exposure element of well-formed documents: file_name, value_date, pos, e (typed)."""
-    ok = parsed.where("well_formed")
-    x = ok.select("file_name", "value_date", F.posexplode("doc.ArrayOfExposures.Exposure").alias("pos", "raw"))
+def exposure_elements(parsed: DataFrame, rows: str = "well_formed") -> DataFrame:
+    """One row per Exposure element of documents flagged ``rows`` ('well_formed' or 'accepted'):
+    file_name, value_date, pos, e (typed)."""
+    arr = F.when(F.col(rows), F.col("doc.ArrayOfExposures.Exposure"))
+    x = parsed.select("file_name", "value_date", F.posexplode(arr).alias("pos", "raw"))
     return x.select("file_name", "value_date", "pos", typed_exposure(F.col("raw")).alias("e"))
 
 
-def limit_elements(parsed: DataFrame) -> DataFrame:
-    """One row per Limit element of well-formed documents: file_name, value_date, pos, l (typed)."""
-    ok = parsed.where("well_formed")
-    x = ok.select("file_name", "value_date", F.posexplode("doc.ArrayOfLimits.Limit").alias("pos", "raw"))
+def limit_elements(parsed: DataFrame, rows: str = "well_formed") -> DataFrame:
+    """One row per Limit element of documents flagged ``rows``: file_name, value_date, pos, l (typed)."""
+    arr = F.when(F.col(rows), F.col("doc.ArrayOfLimits.Limit"))
+    x = parsed.select("file_name", "value_date", F.posexplode(arr).alias("pos", "raw"))
     return x.select("file_name", "value_date", "pos", typed_limit(F.col("raw")).alias("l"))
 
 
