@@ -540,6 +540,9 @@ def typed_quote_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_event_scan(read_table(spark, tables_dir, "quotes"), QUOTE_SCHEMA, keep=("seq",))
 
 
+TYPED_TRADE_SCAN_SQL = "SELECT seq, id, \"timestamp\", price, quantity FROM trades"
+
+
 def typed_trade_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades under the declared trade schema (id, timestamp, price, quantity), with seq."""
     return typed_event_scan(read_table(spark, tables_dir, "trades"), TRADE_SCHEMA, keep=("seq",))
