@@ -35,9 +35,13 @@ def layout_fields(layout: Sequence[tuple[str, int, int]]) -> list[str]:
 
 
 def strip_cr(line: str | Column) -> Column:
-    """The line without one trailing carriage return (files written with CRLF endings)."""
+    """The line without one trailing carriage return (files written with CRLF endings).
+
+    Built from ``endswith`` and ``substr`` rather than a regular expression: predicates are not
+    de-duplicated by the code generator, so this expression may run several times per row.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def slice_columns(
