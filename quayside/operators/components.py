@@ -30,24 +30,25 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
 
     ``edges`` holds one row per link (duplicates are fine); null keys must be removed beforehand.
     """
-    e = cut_lineage(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
-    labels = cut_lineage(e.select("l").distinct().select("l", F.col("l").alias("label")))
+    e = cut_lineage(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), "cc_edges")
+    labels = e.select("l").distinct().select("l", F.col("l").alias("label"))
     for round_no in range(max_rounds):
         right_label = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
         hop = e.join(right_label, "r").groupBy("l").agg(F.min("label").alias("label"))
         # Pointer jumping: a label is itself a left node, so take its label too.  This halves
         # long chains each round instead of moving labels one hop at a time.
         parent = hop.select(F.col("l").alias("label"), F.col("label").alias("parent_label"))
-        new_labels = cut_lineage(
-            hop.join(parent, "label", "left").select(
-                "l", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
-            )
+        jumped = hop.join(parent, "label", "left").select(
+            "l", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
         )
-        changed = (
-            new_labels.alias("n").join(labels.alias("o"), "l")
-            .where(F.col("n.label") < F.col("o.label")).limit(1).count()
+        # The round is written once, with a flag telling whether the label went down.
+        old = labels.select("l", F.col("label").alias("old_label"))
+        written = cut_lineage(
+            jumped.join(old, "l").select("l", "label", (F.col("label") < F.col("old_label")).alias("changed")),
+            "cc_labels",
         )
-        labels = new_labels
+        changed = written.where("changed").limit(1).count()
+        labels = written.select("l", "label")
         log.info("components round %d, changed=%d", round_no, changed)
         if changed == 0:
             return labels.select(F.col("l").alias(left), F.col("label").alias("component"))

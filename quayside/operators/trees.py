@@ -35,23 +35,30 @@ def tree_rollup(nodes: DataFrame, scope: Sequence[str], node: str, parent: str,
     )
     parents = n.where(F.col("parent").isNotNull()).select(*scope, F.col("id").alias("anc"), F.col("parent").alias("next"))
 
-    closure = cut_lineage(
+    first = cut_lineage(
         n.where(F.col("parent").isNotNull()).select(*scope, "id", F.col("parent").alias("anc"), F.lit(1).alias("dist")),
         "tree_closure",
     )
-    frontier = closure
+    rounds = [first]
+    frontier = first
     for _ in range(max_rounds):
+        closure = rounds[0]
+        for r in rounds[1:]:
+            closure = closure.unionByName(r)
         step = frontier.join(parents, scope + ["anc"]).select(
             *scope, "id", F.col("next").alias("anc"), (F.col("dist") + 1).alias("dist")
         ).where(F.col("anc") != F.col("id"))
         new = step.join(closure, scope + ["id", "anc"], "left_anti").dropDuplicates(scope + ["id", "anc"])
-        new = cut_lineage(new, "tree_frontier")
+        new = cut_lineage(new, "tree_closure")
         if new.limit(1).count() == 0:
             break
-        closure = cut_lineage(closure.unionByName(new), "tree_closure")
+        rounds.append(new)
         frontier = new
     else:
         raise RuntimeError(f"tree expansion did not finish within {max_rounds} rounds")
+    closure = rounds[0]
+    for r in rounds[1:]:
+        closure = closure.unionByName(r)
 
     roots = n.where(F.col("parent").isNull()).select(*scope, F.col("id").alias("anc"), F.lit(True).alias("__is_root"))
     reached = closure.join(roots, scope + ["anc"]).select(*scope, "id", F.col("anc").alias("root"), F.col("dist").alias("depth"))
