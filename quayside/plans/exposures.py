@@ -157,9 +157,13 @@ def convert_to_tables(docs: DataFrame, table_prefix: str) -> DataFrame:
 
 
 def xml_convert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all documents into fresh exposure and limit tables; return the limit table read back."""
+    """Load all documents into fresh exposure and limit tables; return the limit table read back.
+
+    Rejected documents (malformed or without a ValueDate) are listed in ``<prefix>_rejected``.
+    """
     prefix = fresh_table_name("exposure_docs")
-    convert_to_tables(_docs(spark, tables_dir), prefix)
+    rejected = convert_to_tables(_docs(spark, tables_dir), prefix)
+    rejected.write.mode("errorifexists").saveAsTable(f"{prefix}_rejected")
     return spark.table(f"{prefix}_limit")
 
 
