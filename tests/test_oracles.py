@@ -1,4 +1,4 @@
-"""Every job with a reference statement matches DuckDB over the same tables (sf0.01)."""
+"""Every job with a DuckDB statement of its result matches that statement over the same tables."""
 
 import pytest
 
