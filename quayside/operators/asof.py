@@ -28,7 +28,7 @@ def asof_join(
     right_cols: Sequence[str],
     right_names: Sequence[str] | None = None,
     tie: str | None = None,
-    bucket_ms: int | None = 3_600_000,
+    bucket_ms: int | None = 60_000,
 ) -> DataFrame:
     """For each ``left`` row, the ``right`` row with the same non-null key and the largest time
     at or before the left time (ties on time go to the largest ``tie`` value of the right side).

@@ -232,7 +232,8 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     members = prints.join(groups, ["n_lines", "n_chars", "h1", "h2"]).select("file_name", "group_first", "n_lines")
 
     member_lines = lines.join(members.select("file_name", "group_first"), "file_name")
-    first_lines = lines.select(
+    firsts = groups.select(F.col("group_first").alias("file_name"))
+    first_lines = lines.join(firsts, "file_name", "left_semi").select(
         F.col("file_name").alias("group_first"), "line_no", F.col("line").alias("first_line")
     )
     compared = member_lines.join(first_lines, ["group_first", "line_no"], "left")

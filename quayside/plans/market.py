@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.timecols import MS_PER_HOUR, MS_PER_MINUTE, epoch_millis, floor_to, slice_index, utc_day
+from quayside.functions.timecols import MS_PER_MINUTE, epoch_millis, floor_to, slice_index, utc_day
 from quayside.operators.asof import asof_join
 from quayside.operators.dedup import drop_replays
 from quayside.operators.fill import forward_fill as fill_series
@@ -25,8 +25,10 @@ from quayside.operators.fill import pivot_fill
 from quayside.session import read_table, scratch_dir
 from quayside.sources.events import QUOTE_SCHEMA, TRADE_SCHEMA, labelled_events, typed_event_scan
 
-# Width of the time slices that split one instrument's timeline across tasks.
-FILL_SLICE_MS = MS_PER_HOUR
+# Width of the time slices that split one instrument's timeline across tasks.  A minute keeps a slice of
+# the hot instrument (a tenth of all messages) to a few million rows even on a full-size feed, while the
+# per-slice summary stays small (instruments x trading minutes).
+FILL_SLICE_MS = MS_PER_MINUTE
 # The global (all-instrument) order of the wide view is cut into minute slices.
 PIVOT_SLICE_MS = MS_PER_MINUTE
 # Upper bound on the instruments shown side by side in the wide view (its width is 4 per instrument).
@@ -373,12 +375,12 @@ FROM p WHERE "timestamp" - prev > {STALE_GAP_MS}
 """
 
 
-def quote_gap_report(spark: SparkSession, tables_dir: str, slice_ms: int = MS_PER_HOUR) -> DataFrame:
+def quote_gap_report(spark: SparkSession, tables_dir: str, slice_ms: int = MS_PER_MINUTE) -> DataFrame:
     """Stale periods: consecutive quotes of one instrument and UTC day more than five minutes apart.
 
-    Consecutive pairs inside an hour come from a ``lag`` window over (instrument, hour); pairs that
-    straddle hours come from the first and last quote of each hour, so no task ever holds a whole
-    instrument-day.  ``slice_ms`` must divide a day.
+    Consecutive pairs inside a slice (a minute by default) come from a ``lag`` window over
+    (instrument, slice); pairs that straddle slices come from the first and last quote of each slice, so
+    no task ever holds a whole instrument-day.  ``slice_ms`` must divide a day.
     """
     q = drop_replays(
         read_table(spark, tables_dir, "quotes").select("seq", "id", "timestamp")

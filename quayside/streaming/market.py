@@ -274,6 +274,10 @@ def stream_trade_quote_asof(spark: SparkSession, trade_landing: str, quote_landi
         )
         touched = older.join(reach, "id").where(F.col("timestamp") >= F.col("__from")).drop("__from")
         fresh = spark.read.parquet(f"{root}/trades/batch_id={batch_id}")
+        # Only quotes of instruments traded in this batch, up to its latest trade time, can match its trades.
+        latest_trade = fresh.agg(F.max("timestamp")).first()[0]
+        traded = fresh.where(F.col("id").isNotNull()).select("id").distinct()
+        all_quotes = all_quotes.join(traded, "id", "left_semi").where(F.col("timestamp") <= F.lit(latest_trade))
         spec = dict(key="id", time="timestamp", right_cols=["seq", "timestamp", "bid", "ask"],
                     right_names=["quote_seq", "quote_timestamp", "bid", "ask"], tie="seq")
         matched_new = asof_join(fresh, all_quotes, **spec)
