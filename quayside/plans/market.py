@@ -572,14 +572,15 @@ def approx_trade_price_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 
 def approx_heavy_instruments(
-    spark: SparkSession, tables_dir: str, share: float = 0.045, rsd: float = 0.005
+    spark: SparkSession, tables_dir: str, share: float = 0.045, rsd: float = 0.02
 ) -> DataFrame:
     """Instruments carrying about ``share`` or more of all distinct quote messages.
 
     Distinct messages per instrument are estimated with HyperLogLog++ sketches over ``seq``, merged
     map-side: no shuffle of the messages themselves and no global deduplication.  The total is the
     sum of the per-instrument estimates (each message belongs to one instrument).  The default cut of
-    4.5% sits between the must-report (5%) and must-not-report (4%) shares.
+    4.5% sits between the must-report (5%) and must-not-report (4%) shares; a relative error of 2% on
+    an instrument's count is at most 0.1 point of share for the instruments near that cut.
     """
     q = read_table(spark, tables_dir, "quotes").select("seq", "id").where(F.col("id").isNotNull())
     per_id = q.groupBy("id").agg(F.approx_count_distinct("seq", rsd).alias("est_count"))
