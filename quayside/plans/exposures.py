@@ -295,3 +295,29 @@ def exposure_party_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each exposure's party checked against the counterparty master."""
     exposures = exposure_elements(distinct_documents(_docs(spark, tables_dir)), "accepted")
     return party_check(exposures, read_table(spark, tables_dir, "src_counterparty"))
+
+
+def breach_streaks(usage: DataFrame) -> DataFrame:
+    """For each breached (value_date, limit): when the current run of breaches began and its length.
+
+    A run is a sequence of consecutive value dates *on which the limit is reported* with status
+    'breach'.  Islands are found with the difference of two row numbers per limit (each limit has at
+    most one row per value date, so its window stays small).
+    """
+    w_all = Window.partitionBy("limit_id").orderBy("value_date")
+    w_status = Window.partitionBy("limit_id", "status").orderBy("value_date")
+    marked = usage.select(
+        "value_date", "limit_id", "counterparty_id", "status", "exposure", "hard",
+        (F.row_number().over(w_all) - F.row_number().over(w_status)).alias("__island"),
+    ).where(F.col("status") == "breach")
+    w_run = Window.partitionBy("limit_id", "__island").orderBy("value_date")
+    return marked.select(
+        "value_date", "limit_id", "counterparty_id", "exposure", "hard",
+        F.min("value_date").over(w_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("streak_start"),
+        F.row_number().over(w_run).alias("streak_dates"),
+    )
+
+
+def limit_breach_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per breached counterparty limit and value date: start and length of its current breach run."""
+    return breach_streaks(limit_utilization(spark, tables_dir))

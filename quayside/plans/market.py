@@ -587,3 +587,49 @@ def approx_heavy_instruments(
     total = F.sum("est_count").over(Window.partitionBy())
     with_share = per_id.select("id", "est_count", (F.col("est_count") / total).alias("share"))
     return with_share.where(F.col("share") >= share)
+
+
+# --------------------------------------------------------------------------------------------------
+# Execution quality
+# --------------------------------------------------------------------------------------------------
+
+TRADE_SLIPPAGE_DAILY_SQL = f"""
+WITH t AS (SELECT DISTINCT seq, id, "timestamp", price FROM trades
+           WHERE id IS NOT NULL AND "timestamp" IS NOT NULL AND price IS NOT NULL),
+m AS (
+  SELECT t.*, q.bid, q.ask FROM t LEFT JOIN LATERAL (
+    SELECT bid, ask FROM quotes q
+    WHERE q.id = t.id AND q."timestamp" IS NOT NULL AND q."timestamp" <= t."timestamp"
+    ORDER BY q."timestamp" DESC, q.seq DESC LIMIT 1) q ON TRUE),
+s AS (SELECT id, {_DAY_SQL} AS day, (price - (bid + ask) / 2) / ((bid + ask) / 2) * 10000 AS bps
+      FROM m WHERE bid IS NOT NULL AND ask IS NOT NULL AND bid <= ask AND bid + ask > 0)
+SELECT id, day, count(*) AS n_trades, avg(bps) AS avg_slippage_bps, avg(abs(bps)) AS avg_abs_slippage_bps,
+       max(abs(bps)) AS max_abs_slippage_bps
+FROM s GROUP BY id, day
+"""
+
+
+def trade_slippage_daily(spark: SparkSession, tables_dir: str, slice_ms: int = FILL_SLICE_MS) -> DataFrame:
+    """Per instrument and UTC day: how far trades printed from the prevailing quote mid, in basis points.
+
+    Each distinct priced trade is matched to its instrument's latest quote at or before it (as-of
+    join); trades whose prevailing quote is one-sided, crossed or non-positive are left out.
+    """
+    trades = drop_replays(
+        read_table(spark, tables_dir, "trades").select("seq", "id", "timestamp", "price")
+        .where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & F.col("price").isNotNull())
+    )
+    quotes = read_table(spark, tables_dir, "quotes").select("seq", "id", "timestamp", "bid", "ask")
+    matched = asof_join(trades, quotes, key="id", time="timestamp", right_cols=["seq", "bid", "ask"],
+                        right_names=["quote_seq", "bid", "ask"], tie="seq", bucket_ms=slice_ms)
+    mid = (F.col("bid") + F.col("ask")) / 2
+    valid = matched.where(
+        F.col("bid").isNotNull() & F.col("ask").isNotNull() & (F.col("bid") <= F.col("ask")) & (mid > 0)
+    )
+    bps = (F.col("price") - mid) / mid * 10_000
+    return valid.groupBy("id", utc_day("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.avg(bps).alias("avg_slippage_bps"),
+        F.avg(F.abs(bps)).alias("avg_abs_slippage_bps"),
+        F.max(F.abs(bps)).alias("max_abs_slippage_bps"),
+    )

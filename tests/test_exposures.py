@@ -206,3 +206,22 @@ def test_exposure_party_check(spark, sf_dir, documents):
         expected.append((e["file"], e["id"], e["party"], status))
     got = [tuple(r) for r in x.exposure_party_check(spark, sf_dir).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_limit_breach_streaks(spark, sf_dir):
+    usage = x.limit_utilization(spark, sf_dir)
+    rows = sorted((r.limit_id, r.value_date, r.status) for r in usage.collect())
+    expected = {}
+    run_start, run_len, prev_limit, prev_breach = None, 0, None, False
+    for limit_id, vd, status in rows:
+        if limit_id != prev_limit:
+            prev_breach = False
+        if status == "breach":
+            if not prev_breach:
+                run_start, run_len = vd, 0
+            run_len += 1
+            expected[(vd, limit_id)] = (run_start, run_len)
+        prev_breach, prev_limit = status == "breach", limit_id
+    got = {(r.value_date, r.limit_id): (r.streak_start, r.streak_dates)
+           for r in x.breach_streaks(usage).collect()}
+    assert got == expected

@@ -21,6 +21,7 @@ CASES = [
     (m.quote_gap_report, m.QUOTE_GAP_REPORT_SQL, False),
     (m.top_instruments_by_notional, m.TOP_INSTRUMENTS_BY_NOTIONAL_SQL, True),
     (m.trade_price_outliers, m.TRADE_PRICE_OUTLIERS_SQL, False),
+    (m.trade_slippage_daily, m.TRADE_SLIPPAGE_DAILY_SQL, False),
     (m.instrument_enriched_trades, m.INSTRUMENT_ENRICHED_TRADES_SQL, False),
     (m.late_row_report, m.LATE_ROW_REPORT_SQL, False),
     (m.distinct_keys, m.DISTINCT_KEYS_SQL, False),
