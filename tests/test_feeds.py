@@ -5,7 +5,6 @@ import tempfile
 import xml.etree.ElementTree as ET
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from quayside.operators.align import flatten_structs
 from quayside.operators.framing import header_trailer_trim, load_audit
@@ -125,4 +124,3 @@ def test_flatten_refuses_colliding_names(spark):
         assert "a_b" in str(e)
     else:
         raise AssertionError("collision not detected")
-    assert F is not None
