@@ -170,3 +170,23 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
         F.col("value").alias("content"),
     )
+
+
+def xml_record_scan(
+    spark: SparkSession, path: str, row_tag: str, schema: StructType | str | None = None,
+    mode: str = "PERMISSIVE",
+) -> DataFrame:
+    """One row per ``row_tag`` element in the XML files under ``path``, with the file name.
+
+    Without ``schema`` the nested schema is inferred from the data by Spark's XML reader (fields sorted
+    by name, attributes prefixed with ``_``, element text next to attributes in ``_VALUE``); pass a
+    schema to skip the inference pass.  Use ``mode="FAILFAST"`` ahead of an overwrite so that a
+    malformed record stops the load instead of becoming nulls.
+    """
+    reader = spark.read.format("xml").option("rowTag", row_tag).option("mode", mode)
+    if schema is not None:
+        reader = reader.schema(schema)
+    rows = reader.load(path)
+    return rows.select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"), *rows.columns
+    )

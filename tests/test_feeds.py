@@ -124,3 +124,17 @@ def test_flatten_refuses_colliding_names(spark):
         assert "a_b" in str(e)
     else:
         raise AssertionError("collision not detected")
+
+
+def test_xml_files_with_inferred_schema(spark):
+    from quayside.sources.xml_docs import xml_record_scan
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, "doc.xml", DOC)
+    exposures = xml_record_scan(spark, folder, "Exposure")
+    assert exposures.columns == ["file_name", "Amount", "Party", "Tag", "_id"]
+    flat = flatten_structs(exposures)
+    assert flat.columns == ["file_name", "Tag", "_id", "Amount__VALUE", "Amount__ccy", "Party_Address", "Party_Name"]
+    assert sorted(r._id for r in flat.collect()) == [1, 2]
+    limits = flatten_structs(xml_record_scan(spark, folder, "Limit"))
+    assert [(r.Id, r.Cap_Hard, r.Cap_Soft, r.Cap__ccy) for r in limits.collect()] == [(9, 100, 80, "EUR")]
