@@ -46,6 +46,8 @@ def forward_fill(
     Columns keep their names and positions; rows are not reordered.
     """
     keys, order, values = list(keys), list(order), list(values)
+    if not values:
+        return df
     if bucket is None:
         if keys:
             w = Window.partitionBy(*keys)

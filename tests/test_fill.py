@@ -115,3 +115,17 @@ def test_asof_join_prefers_latest_time_then_largest_seq(spark):
     out = asof_join(trades, quotes, "id", "timestamp", ["seq", "bid"], ["quote_seq", "bid"], tie="seq", bucket_ms=3)
     got = {r.seq: (r.quote_seq, r.bid) for r in out.collect()}
     assert got == {1: (12, 2.0), 2: (13, None), 3: (None, None), 4: (None, None), 5: (None, None), 6: (None, None)}
+
+
+def test_empty_inputs_and_no_wide_columns(spark):
+    empty = spark.createDataFrame([], EVENT_SCHEMA)
+    assert forward_fill(empty, ["id"], ORDER, VALUES, bucket=F.floor(F.col("timestamp") / 1000)).count() == 0
+    ev = events(spark)
+    assert pivot_fill(ev, "id", ORDER, VALUES, key_values=[]).columns == ev.columns
+    quotes_only = ev.where("kind = 'quote'")
+    trades_none = ev.where("kind = 'nothing'")
+    out = asof_join(trades_none.select("seq", "id", "timestamp"), quotes_only, "id", "timestamp", ["bid"], tie="seq")
+    assert out.count() == 0
+    lonely = asof_join(ev.where("kind = 'trade'").select("seq", "id", "timestamp"), trades_none, "id", "timestamp",
+                       ["bid"], tie="seq")
+    assert lonely.count() == 4 and lonely.where("bid IS NOT NULL").count() == 0
