@@ -17,7 +17,7 @@ from quayside.operators.dedup import latest_by
 from quayside.operators.trees import tree_rollup
 from quayside.session import cut_lineage, fresh_table_name, read_table, scratch_dir
 from quayside.sinks.files import entity_folder
-from quayside.sinks.tables import create_partitioned_table, dynamic_partition_overwrite
+from quayside.sinks.tables import clustered_by_partition, create_partitioned_table, dynamic_partition_overwrite
 from quayside.sources.xml_docs import (
     exposure_elements,
     exposure_scan,
@@ -105,8 +105,8 @@ def convert_to_json(docs: DataFrame, dest: str) -> DataFrame:
     spark = docs.sparkSession
     exposures, limits, rejected = split_documents(docs)
     stage = scratch_dir(spark, "xml_json_stage")
-    exposures.write.partitionBy("value_date").json(f"{stage}/exposure")
-    limits.write.partitionBy("value_date").json(f"{stage}/limit")
+    clustered_by_partition(exposures, ["value_date"]).write.partitionBy("value_date").json(f"{stage}/exposure")
+    clustered_by_partition(limits, ["value_date"]).write.partitionBy("value_date").json(f"{stage}/limit")
 
     moves = []
     for entity in ("exposure", "limit"):
