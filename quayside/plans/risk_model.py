@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -66,7 +67,7 @@ def dispute_pipeline() -> Pipeline:
         StringIndexer(inputCols=["event_code", "bank_code"], outputCols=["code_ix", "bank_ix"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["code_ix", "bank_ix"], outputCols=["code_vec", "bank_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["code_vec", "bank_vec", *NUMERIC_FEATURES], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
 
 
@@ -78,7 +79,13 @@ def train_and_score(features: DataFrame, model_path: str, score_from: datetime.d
     features = cut_lineage(features.fillna({"event_code": "", "bank_code": ""}), "dispute_features")
     train = features.where(F.col("snapshot_date") < F.lit(score_from))
     scored_set = features.where(F.col("snapshot_date") >= F.lit(score_from))
-    model: PipelineModel = dispute_pipeline().fit(train)
+    # The optimiser passes over the training rows once per iteration: keep them in executor memory
+    # (spilling to disk) for the fit only.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model: PipelineModel = dispute_pipeline().fit(train)
+    finally:
+        train.unpersist()
     model.write().overwrite().save(model_path)
     scored = model.transform(scored_set)
     p = vector_to_array("probability")[1]
