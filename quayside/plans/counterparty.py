@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.operators.align import align_to_schema
 from quayside.operators.cdc import change_capture, merge_by_key

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.operators.cdc import change_capture, merge_by_key
 from quayside.operators.components import bipartite_components
