@@ -81,6 +81,8 @@ def convert_document_stream(
     A batch replayed after a failure overwrites its own folders, so each file is converted once.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         exposures, limits, rejected = split_documents(batch)
         exposures.write.mode("overwrite").partitionBy("value_date").json(f"{dest}/exposure/batch_id={batch_id}")
         limits.write.mode("overwrite").partitionBy("value_date").json(f"{dest}/limit/batch_id={batch_id}")

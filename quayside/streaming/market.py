@@ -126,6 +126,8 @@ def upsert_latest_quotes(spark: SparkSession, landing: str, root: str, checkpoin
     older quote never replaces a newer one.  The table holds one row per instrument.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         incoming = batch.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(*LATEST_COLUMNS)
         current = read_keyed_table(spark, root, before=batch_id)
         rows = incoming if current is None else current.select(*LATEST_COLUMNS).unionByName(incoming)
@@ -180,9 +182,12 @@ def stream_minute_bars(spark: SparkSession, landing: str, root: str, checkpoint:
     batch sizes: inside a batch it is a sliced prefix scan, across batches it is carried in the
     state.  A bar is emitted to ``<root>/bars/batch_id=<n>`` once no later trade can reach it; open
     bars and the running maximum are kept in ``<root>/state/v=<n>``; dropped trades are reported in
-    ``<root>/late/batch_id=<n>``.  Every batch's output is keyed by its id, so replays are idempotent.
+    ``<root>/late/batch_id=<n>``.  Every batch's output is keyed by its id, so replays are idempotent; an empty micro-batch (the
+    stream's own watermark bookkeeping) changes nothing and writes nothing.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         prev = read_keyed_table(spark, f"{root}/state", before=batch_id)
         prev_max = None
         open_bars = None
@@ -245,29 +250,55 @@ def read_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------------
 
 MATCH_COLUMNS = ["seq", "id", "timestamp", "price", "quantity", "quote_seq", "quote_timestamp", "bid", "ask"]
+# Longest delay between a quote's event time and its arrival that the as-of stream waits for.
+QUOTE_LATENESS_MS = 4 * 3_600_000
+_MATCH_SCHEMA = ("seq long, id long, timestamp long, price double, quantity double, quote_seq long, "
+                 "quote_timestamp long, bid double, ask double, batch_id long")
+
+
+def _best_matches(rows: DataFrame) -> DataFrame:
+    """Per trade seq, its best match row: latest quote time, then largest quote seq."""
+    best = rows.groupBy("seq").agg(
+        F.max_by(F.struct(*MATCH_COLUMNS[1:]), F.struct(
+            F.coalesce(F.col("quote_timestamp"), F.lit(-(2**62))), F.coalesce(F.col("quote_seq"), F.lit(-(2**62)))
+        )).alias("__m")
+    )
+    return best.select("seq", *[F.col(f"__m.{c}").alias(c) for c in MATCH_COLUMNS[1:]])
 
 
 def stream_trade_quote_asof(spark: SparkSession, trade_landing: str, quote_landing: str, root: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            checkpoint: str, max_files_per_trigger: int | None = None,
+                            quote_lateness_ms: int = QUOTE_LATENESS_MS) -> StreamingQuery:
     """Attach to every streamed trade its instrument's prevailing quote in event time.
 
     Both feeds arrive as one stream (a union, tagged by kind).  Each micro-batch stores its distinct
     quotes and trades under ``<root>/quotes`` and ``<root>/trades`` (keyed by batch id) and appends
-    match rows to ``<root>/matches``: new trades matched against every quote so far, and earlier
-    trades of the same instruments whose match a newly arrived (late) quote improves.  A match only
-    ever improves, so the final match of a trade is its best row (``read_trade_quote_matches``).
+    match rows to ``<root>/matches``: new trades matched against the quotes so far, and earlier trades
+    of the same instruments whose match a newly arrived (late) quote improves.  A match only ever
+    improves, so a trade's current match is its best row.
+
+    Trades are held until their quote can no longer change: once messages up to arrival time A have
+    been read, a future quote arrives at or after A and so has an event time of at least
+    A - ``quote_lateness_ms``; a trade before that time is final.  Final matches are emitted once, to
+    ``<root>/final/batch_id=<n>``; the arrival high-water mark is kept in ``<root>/arrival/v=<n>``.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch.persist()
         quotes = batch.where(F.col("kind") == "quote").select("seq", "id", "timestamp", "bid", "ask")
         trades = batch.where(F.col("kind") == "trade").select("seq", "id", "timestamp", "price", "quantity")
         quotes.write.mode("overwrite").parquet(f"{root}/quotes/batch_id={batch_id}")
         trades.write.mode("overwrite").parquet(f"{root}/trades/batch_id={batch_id}")
+        arrival_ms = batch.agg(F.max(F.unix_millis("received_at"))).first()[0]
+        batch.unpersist()
+
         all_quotes = spark.read.schema("seq long, id long, timestamp long, bid double, ask double, batch_id long") \
             .parquet(f"{root}/quotes").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        older = spark.read.schema(
+        all_trades = spark.read.schema(
             "seq long, id long, timestamp long, price double, quantity double, batch_id long"
-        ).parquet(f"{root}/trades").where(F.col("batch_id") < batch_id).drop("batch_id")
+        ).parquet(f"{root}/trades").where(F.col("batch_id") <= batch_id)
+        older = all_trades.where(F.col("batch_id") < batch_id).drop("batch_id")
         new_q = spark.read.parquet(f"{root}/quotes/batch_id={batch_id}")
         reach = new_q.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).groupBy("id").agg(
             F.min("timestamp").alias("__from")
@@ -277,35 +308,54 @@ def stream_trade_quote_asof(spark: SparkSession, trade_landing: str, quote_landi
         # Only quotes of instruments traded in this batch, up to its latest trade time, can match its trades.
         latest_trade = fresh.agg(F.max("timestamp")).first()[0]
         traded = fresh.where(F.col("id").isNotNull()).select("id").distinct()
-        all_quotes = all_quotes.join(traded, "id", "left_semi").where(F.col("timestamp") <= F.lit(latest_trade))
+        candidates = all_quotes.join(traded, "id", "left_semi").where(F.col("timestamp") <= F.lit(latest_trade))
         spec = dict(key="id", time="timestamp", right_cols=["seq", "timestamp", "bid", "ask"],
                     right_names=["quote_seq", "quote_timestamp", "bid", "ask"], tie="seq")
-        matched_new = asof_join(fresh, all_quotes, **spec)
+        matched_new = asof_join(fresh, candidates, **spec)
         rematched = asof_join(touched, new_q, **spec).where(F.col("quote_seq").isNotNull())
         matched_new.unionByName(rematched).select(*MATCH_COLUMNS).write.mode("overwrite").parquet(
             f"{root}/matches/batch_id={batch_id}"
         )
-        batch.unpersist()
+
+        previous = read_keyed_table(spark, f"{root}/arrival", before=batch_id)
+        prev_mark = previous.first()["arrival_ms"] if previous is not None else None
+        mark = max([v for v in (prev_mark, arrival_ms) if v is not None], default=None)
+        if mark is not None:
+            horizon = mark - quote_lateness_ms
+            ts = F.col("timestamp")
+            newly_final = ts.isNull() | (ts < F.lit(horizon))
+            if prev_mark is not None:
+                old_horizon = prev_mark - quote_lateness_ms
+                # Earlier trades become final when the horizon passes them; this batch's trades as soon
+                # as they are behind it.
+                newly_final = newly_final & ((F.col("batch_id") == batch_id) | (ts >= F.lit(old_horizon)))
+            final_seqs = all_trades.where(newly_final).select("seq").distinct()
+            matches = spark.read.schema(_MATCH_SCHEMA).parquet(f"{root}/matches") \
+                .where(F.col("batch_id") <= batch_id).join(final_seqs, "seq", "left_semi")
+            _best_matches(matches).write.mode("overwrite").parquet(f"{root}/final/batch_id={batch_id}")
+        spark.createDataFrame([(mark,)], "arrival_ms long").write.mode("overwrite").parquet(
+            f"{root}/arrival/v={batch_id}"
+        )
 
     quotes = message_stream(spark, quote_landing, QUOTE_STREAM_SCHEMA, max_files_per_trigger)
     trades = message_stream(spark, trade_landing, TRADE_STREAM_SCHEMA, max_files_per_trigger)
     both = quotes.select(F.lit("quote").alias("kind"), "seq", "id", "timestamp", "bid", "ask",
-                         F.lit(None).cast("double").alias("price"), F.lit(None).cast("double").alias("quantity")) \
+                         F.lit(None).cast("double").alias("price"), F.lit(None).cast("double").alias("quantity"),
+                         "received_at") \
         .unionByName(trades.select(F.lit("trade").alias("kind"), "seq", "id", "timestamp",
                                    F.lit(None).cast("double").alias("bid"), F.lit(None).cast("double").alias("ask"),
-                                   "price", "quantity"))
+                                   "price", "quantity", "received_at"))
     return (
         both.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
 
 
+def read_final_trade_quote_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Matches emitted as final so far (trades whose quote can no longer change)."""
+    return spark.read.schema(_MATCH_SCHEMA).parquet(f"{root}/final").select(*MATCH_COLUMNS)
+
+
 def read_trade_quote_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Final match per trade: its best match row (latest quote time, then largest quote seq)."""
-    rows = spark.read.parquet(f"{root}/matches").select(*MATCH_COLUMNS)
-    best = rows.groupBy("seq").agg(
-        F.max_by(F.struct(*MATCH_COLUMNS[1:]), F.struct(
-            F.coalesce(F.col("quote_timestamp"), F.lit(-(2**62))), F.coalesce(F.col("quote_seq"), F.lit(-(2**62)))
-        )).alias("__m")
-    )
-    return best.select("seq", *[F.col(f"__m.{c}").alias(c) for c in MATCH_COLUMNS[1:]])
+    """Every trade's match at the end of the stream: final ones and those still held (best so far)."""
+    return _best_matches(spark.read.schema(_MATCH_SCHEMA).parquet(f"{root}/matches").select(*MATCH_COLUMNS))
