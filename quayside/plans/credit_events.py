@@ -25,7 +25,7 @@ from quayside.operators.dedup import latest_by
 from quayside.operators.framing import header_trailer_trim, load_audit
 from quayside.session import fresh_table_name, read_table, scratch_dir
 from quayside.sinks.tables import create_partitioned_table, dynamic_partition_overwrite
-from quayside.sources.fixed_width import fixed_width_scan
+from quayside.sources.fixed_width import fixed_width_scan, read_feed_files
 
 RECORD_FIELDS = layout_fields(EVENT_RECORD_LAYOUT)
 # Warehouse column order: every field, with the partition column (snapshot_date) last.
@@ -51,24 +51,38 @@ def feed_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_audit(_lines(spark, tables_dir))
 
 
-def event_records(lines: DataFrame) -> DataFrame:
+def event_records(lines: DataFrame, layout=EVENT_RECORD_LAYOUT) -> DataFrame:
     """Record lines (first and last line of each file dropped) cut by the layout, untrimmed."""
-    return fixed_width_scan(header_trailer_trim(lines))
+    return fixed_width_scan(header_trailer_trim(lines), layout)
 
 
-def ingest_event_files(lines: DataFrame, table: str) -> DataFrame:
-    """Load framed event files into ``table`` (partitioned by snapshot_date), replacing only the
-    snapshot dates present in the load.  Returns the per-file load audit.
+def ingest_event_files(
+    lines: DataFrame, table: str, layout=EVENT_RECORD_LAYOUT, partition: str = "snapshot_date"
+) -> DataFrame:
+    """Load framed fixed-width files into ``table`` (partitioned by ``partition``), replacing only the
+    partition values present in the load.  Returns the per-file load audit.
 
-    The table is created when it does not exist.  Files without records add nothing; a rerun of the
-    same load leaves the table as it was after the first run.
+    ``lines`` is (file_name, line_no, line).  The table is created when it does not exist, with the
+    layout's fields in order and the partition field last.  Files without records add nothing; a rerun
+    of the same load leaves the table as it was after the first run.
     """
     spark = lines.sparkSession
-    records = event_records(lines).select(*WAREHOUSE_FIELDS)
+    fields = [name for name, _, _ in layout]
+    if partition not in fields:
+        raise ValueError(f"partition field {partition!r} is not in the layout")
+    span = next((start, end) for name, start, end in layout if name == partition)
+    records = event_records(lines, layout).select(*[f for f in fields if f != partition], partition)
     if not spark.catalog.tableExists(table):
-        create_partitioned_table(spark, table, records.schema, ["snapshot_date"])
+        create_partitioned_table(spark, table, records.schema, [partition])
     dynamic_partition_overwrite(records, table)
-    return load_audit(lines)
+    return load_audit(lines, partition_span=span)
+
+
+def ingest_feed_folder(
+    spark: SparkSession, path: str, table: str, layout=EVENT_RECORD_LAYOUT, partition: str = "snapshot_date"
+) -> DataFrame:
+    """Load a folder of framed fixed-width files (see ``ingest_event_files``); returns the audit."""
+    return ingest_event_files(read_feed_files(spark, path), table, layout, partition)
 
 
 def fixed_width_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

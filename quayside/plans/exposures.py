@@ -156,6 +156,19 @@ def convert_to_tables(docs: DataFrame, table_prefix: str) -> DataFrame:
     return rejected
 
 
+def convert_documents(docs: DataFrame, target: str, dest: str) -> DataFrame:
+    """Route the conversion: ``target`` 'JSON' writes folders under ``dest``; 'TABLE' (or 'HIVE')
+    loads the tables ``<dest>_exposure`` and ``<dest>_limit``.  An unknown target raises before any
+    document is read.  Returns the exposures written (JSON) or the rejected documents (tables).
+    """
+    route = target.strip().upper()
+    if route == "JSON":
+        return convert_to_json(docs, dest)
+    if route in ("TABLE", "HIVE"):
+        return convert_to_tables(docs, dest)
+    raise ValueError(f"unknown target {target!r}; expected JSON or TABLE")
+
+
 def xml_convert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all documents into fresh exposure and limit tables; return the limit table read back.
 

@@ -138,3 +138,32 @@ def test_xml_files_with_inferred_schema(spark):
     assert sorted(r._id for r in flat.collect()) == [1, 2]
     limits = flatten_structs(xml_record_scan(spark, folder, "Limit"))
     assert [(r.Id, r.Cap_Hard, r.Cap_Soft, r.Cap__ccy) for r in limits.collect()] == [(9, 100, 80, "EUR")]
+
+
+def test_folder_ingest_with_own_layout_and_partition(spark):
+    from quayside.plans.credit_events import ingest_feed_folder
+    from quayside.session import fresh_table_name
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, "a.txt", "HEAD\n001a,b  Y\n002café N\nTAIL\n")
+    _write(folder, "b.txt", "HEAD\r\n003xyz  Y\r\nTAIL\r\n")
+    table = fresh_table_name("small_feed")
+    audit = ingest_feed_folder(spark, folder, table, SMALL_LAYOUT, partition="flag")
+    assert spark.table(table).columns == ["id", "note", "flag"]
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [
+        ("001", "a,b  ", "Y"), ("002", "café ", "N"), ("003", "xyz  ", "Y")
+    ]
+    got = {r.file_name: (r.record_count, r.first_partition) for r in audit.collect()}
+    assert got == {"a.txt": (2, "Y"), "b.txt": (1, "Y")}
+
+
+def test_unknown_conversion_target_is_refused(spark):
+    from quayside.plans.exposures import convert_documents
+
+    docs = spark.createDataFrame([("a.xml", DOC)], "file_name string, content string")
+    try:
+        convert_documents(docs, "parquet", "/nowhere")
+    except ValueError as e:
+        assert "unknown target" in str(e)
+    else:
+        raise AssertionError("unknown target accepted")
