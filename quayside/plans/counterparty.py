@@ -16,7 +16,7 @@ from quayside.operators.cdc import change_capture, merge_by_key
 from quayside.operators.dedup import latest_by
 from quayside.operators.drift import capture_history, drift_report, latest_capture
 from quayside.session import cut_lineage, fresh_table_name, read_table, scratch_dir
-from quayside.sinks.files import write_json_folder
+from quayside.sinks.files import JSON_TIMESTAMP_FORMAT, write_json_folder
 from quayside.sinks.tables import create_table_as_select, delimited_table_sink, static_partition_overwrite
 from quayside.sources.catalog import column_list, limit_probe
 
@@ -216,7 +216,7 @@ def json_sink(spark: SparkSession, tables_dir: str, single_file: bool = False) -
     src = _src(spark, tables_dir)
     dest = scratch_dir(spark, "json_sink")
     path = write_json_folder(src, dest, "counterparty", JSON_SINK_DATE, single_file=single_file)
-    return spark.read.schema(src.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    return spark.read.schema(src.schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 DELIMITED_TABLE_SINK_SQL = """

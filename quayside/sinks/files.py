@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Timestamps keep microseconds and their offset, so a read-back with the same format is exact.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def entity_folder(dest: str, entity: str, date) -> str:
     if date is None or str(date) in ("", "None"):
         raise ValueError(f"no date for {entity}; refusing to write an undated folder")
@@ -21,5 +25,5 @@ def write_json_folder(
     """
     path = entity_folder(dest, entity, date)
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").json(path)
+    out.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
     return path

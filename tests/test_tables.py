@@ -107,3 +107,14 @@ def test_tree_rollup_with_absent_parent_and_cycle(spark):
     assert got[(1, 5)] == (5, 0, 0)
     assert got[(1, 6)][:2] == (None, None) and got[(1, 8)][:2] == (None, None)
     assert got[(2, 3)] == (2, 1, 0)
+
+
+def test_json_folder_keeps_microseconds(spark):
+    import datetime
+
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ts = datetime.datetime(2024, 3, 1, 12, 30, 45, 123456)
+    df = spark.createDataFrame([(1, ts)], "k long, t timestamp")
+    path = write_json_folder(df, dest, "entity", "20240301")
+    back = spark.read.schema(df.schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    assert back.first().t == ts
