@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quayside.operators.align import align_to_schema
 from quayside.operators.cdc import change_capture, merge_by_key
@@ -246,3 +247,58 @@ LIMIT_PROBE_SQL = "SELECT * FROM wh_counterparty ORDER BY counterparty_id, load_
 def counterparty_limit_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse counterparty row with the smallest id (then load_date): the table's shape."""
     return limit_probe(_wh(spark, tables_dir), ["counterparty_id", "load_date"])
+
+
+COUNTERPARTY_VERSIONS_SQL = """
+WITH w AS (SELECT DISTINCT * FROM wh_counterparty),
+h AS (SELECT *, md5(concat_ws('|', coalesce(local_party_id, '~'), coalesce(bank_code, '~'),
+                              coalesce(legal_name, '~'), coalesce(country, '~'), coalesce(sector, '~'),
+                              coalesce(rating, '~'), coalesce(CAST(credit_limit AS VARCHAR), '~'))) AS v FROM w),
+c AS (SELECT *, CASE WHEN v IS DISTINCT FROM lag(v) OVER (PARTITION BY counterparty_id ORDER BY load_date)
+                     THEN 1 ELSE 0 END AS starts FROM h),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY counterparty_id ORDER BY load_date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM c),
+r AS (SELECT counterparty_id, version, min(load_date) AS valid_from, count(*) AS n_loads,
+             any_value(local_party_id) AS local_party_id, any_value(bank_code) AS bank_code,
+             any_value(legal_name) AS legal_name, any_value(country) AS country, any_value(sector) AS sector,
+             any_value(rating) AS rating, any_value(credit_limit) AS credit_limit
+      FROM g GROUP BY counterparty_id, version)
+SELECT counterparty_id, CAST(version AS INTEGER) AS version, valid_from,
+       lead(valid_from) OVER (PARTITION BY counterparty_id ORDER BY version) AS valid_to, n_loads,
+       local_party_id, bank_code, legal_name, country, sector, rating, credit_limit
+FROM r
+"""
+
+
+def version_history(wh: DataFrame, key: str, order: str, tracked: list[str]) -> DataFrame:
+    """Validity intervals of each distinct version of every key across ordered loads.
+
+    Consecutive loads with equal ``tracked`` values (nulls equal) form one version; ``valid_to`` is the
+    next version's first load, null for the current one.  The window runs per key, whose rows are
+    bounded by the number of loads.
+    """
+    rows = wh.select(key, order, *tracked).distinct()
+    w = Window.partitionBy(key).orderBy(order)
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    starts = F.when(F.lag(order).over(w).isNull() | ~same, 1).otherwise(0)
+    marked = rows.withColumn("__starts", starts)
+    numbered = marked.withColumn(
+        "version", F.sum("__starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    )
+    versions = numbered.groupBy(key, "version").agg(
+        F.min(order).alias("valid_from"),
+        F.count(F.lit(1)).alias("n_loads"),
+        *[F.first(c).alias(c) for c in tracked],
+    )
+    wv = Window.partitionBy(key).orderBy("version")
+    return versions.select(
+        key, "version", "valid_from", F.lead("valid_from").over(wv).alias("valid_to"), "n_loads", *tracked
+    )
+
+
+def counterparty_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per counterparty, each distinct version in the warehouse loads with the loads it was valid for."""
+    tracked = ["local_party_id", "bank_code", "legal_name", "country", "sector", "rating", "credit_limit"]
+    return version_history(_wh(spark, tables_dir), "counterparty_id", "load_date", tracked)

@@ -43,6 +43,7 @@ CASES = [
     (cp.schema_drift_report, cp.SCHEMA_DRIFT_REPORT_SQL, False),
     (cp.drift_capture_history, cp.DRIFT_CAPTURE_HISTORY_SQL, False),
     (cp.counterparty_change_capture, cp.COUNTERPARTY_CHANGE_CAPTURE_SQL, False),
+    (cp.counterparty_versions, cp.COUNTERPARTY_VERSIONS_SQL, False),
     (cp.null_pad_align, cp.NULL_PAD_ALIGN_SQL, False),
     (cp.json_sink, cp.SRC_COUNTERPARTY_SQL, False),
     (cp.delimited_counterparty_table, cp.DELIMITED_TABLE_SINK_SQL, False),
