@@ -471,3 +471,43 @@ EXACT_DISTINCT_PARTIES_BY_BANK_SQL = f"""
 WITH {_TYPED_CTE}
 SELECT bank_code, count(DISTINCT local_party_id) AS n_parties FROM typed GROUP BY bank_code
 """
+
+
+FEED_SNAPSHOT_GAPS_SQL = f"""
+WITH {_BOUNDS_CTE},
+h AS (SELECT DISTINCT substring(hdr, 4, 5) AS bank_code, CAST(try_strptime(substring(hdr, 9, 8), '%Y%m%d') AS DATE) AS d
+      FROM (SELECT regexp_replace(line, '\\r$', '') AS hdr FROM j WHERE line_no = f)
+      WHERE starts_with(hdr, 'HDR')),
+k AS (SELECT bank_code, min(d) AS lo, max(d) AS hi FROM h WHERE d IS NOT NULL GROUP BY bank_code),
+days AS (SELECT bank_code, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM k)
+SELECT bank_code, missing_date FROM days
+WHERE isodow(missing_date) < 6 AND (bank_code, missing_date) NOT IN (SELECT bank_code, d FROM h WHERE d IS NOT NULL)
+"""
+
+
+def snapshot_gaps(lines: DataFrame) -> DataFrame:
+    """Weekdays between each bank's first and last snapshot on which no file of that bank arrived.
+
+    A file's bank and snapshot date come from its header line (``HDR``, 5-character bank code,
+    yyyyMMdd date).  Each bank's calendar is generated with ``sequence`` over its own date range, so
+    the work is bounded by banks times days.
+    """
+    b = lines.groupBy("file_name").agg(F.min("line_no").alias("__first"))
+    headers = lines.join(b, "file_name").where(F.col("line_no") == F.col("__first")).select(
+        strip_cr("line").alias("hdr")
+    ).where(F.col("hdr").startswith("HDR"))
+    arrived = headers.select(
+        F.substring("hdr", 4, 5).alias("bank_code"),
+        F.try_to_date(F.substring("hdr", 9, 8), "yyyyMMdd").alias("day"),
+    ).where(F.col("day").isNotNull()).distinct()
+    spans = arrived.groupBy("bank_code").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = spans.select("bank_code", F.explode(F.sequence("lo", "hi")).alias("day")).where(
+        F.dayofweek("day").between(2, 6)
+    )
+    missing = calendar.join(arrived, ["bank_code", "day"], "left_anti")
+    return missing.select("bank_code", F.col("day").alias("missing_date"))
+
+
+def feed_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bank, the weekdays inside its snapshot range for which no event file arrived."""
+    return snapshot_gaps(_lines(spark, tables_dir))

@@ -40,6 +40,7 @@ CASES = [
     (ce.event_duration_stats, ce.EVENT_DURATION_STATS_SQL, False),
     (ce.duplicate_file_detection, ce.DUPLICATE_FILE_DETECTION_SQL, False),
     (ce.feed_party_resolution, ce.FEED_PARTY_RESOLUTION_SQL, False),
+    (ce.feed_snapshot_gaps, ce.FEED_SNAPSHOT_GAPS_SQL, False),
     (cp.schema_drift_report, cp.SCHEMA_DRIFT_REPORT_SQL, False),
     (cp.drift_capture_history, cp.DRIFT_CAPTURE_HISTORY_SQL, False),
     (cp.counterparty_change_capture, cp.COUNTERPARTY_CHANGE_CAPTURE_SQL, False),
