@@ -334,3 +334,29 @@ def breach_streaks(usage: DataFrame) -> DataFrame:
 def limit_breach_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per breached counterparty limit and value date: start and length of its current breach run."""
     return breach_streaks(limit_utilization(spark, tables_dir))
+
+
+def concentration(by_party: DataFrame, top: int = 10) -> DataFrame:
+    """Per value date and currency: counterparties, total exposure, and the share of the ``top`` largest.
+
+    Input is ``exposures_by_party`` output; exposures without a party or an amount are left out.
+    Counterparties rank by exposure (descending, ties to the smaller id) within their date and
+    currency - one row per counterparty, so each window holds at most the counterparty master.
+    """
+    rows = by_party.where(F.col("party_id").isNotNull() & F.col("total_amount").isNotNull())
+    w = Window.partitionBy("value_date", "ccy").orderBy(F.col("total_amount").desc(), F.col("party_id"))
+    ranked = rows.withColumn("__rank", F.row_number().over(w))
+    agg = ranked.groupBy("value_date", "ccy").agg(
+        F.count(F.lit(1)).alias("n_counterparties"),
+        F.sum("total_amount").alias("total_exposure"),
+        F.sum(F.when(F.col("__rank") <= top, F.col("total_amount"))).alias("top_exposure"),
+    )
+    share = F.when(F.col("total_exposure") != 0, F.col("top_exposure") / F.col("total_exposure"))
+    return agg.select("value_date", "ccy", "n_counterparties", "total_exposure", "top_exposure",
+                      share.alias("top_share"))
+
+
+def exposure_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per value date and currency, how much of the exposure the ten largest counterparties hold."""
+    by_party = exposures_by_party(exposure_elements(distinct_documents(_docs(spark, tables_dir)), "accepted"))
+    return concentration(by_party)

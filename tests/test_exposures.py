@@ -225,3 +225,23 @@ def test_limit_breach_streaks(spark, sf_dir):
     got = {(r.value_date, r.limit_id): (r.streak_start, r.streak_dates)
            for r in x.breach_streaks(usage).collect()}
     assert got == expected
+
+
+def test_exposure_concentration(spark, sf_dir, documents):
+    per = {}
+    for e in _exposures(documents):
+        if e["party"] is None or e["amount"] is None:
+            continue
+        key = (e["vd"], e["ccy"])
+        per.setdefault(key, {})
+        per[key][e["party"]] = per[key].get(e["party"], 0.0) + e["amount"]
+    got = {(r.value_date, r.ccy): r for r in x.exposure_concentration(spark, sf_dir).collect()}
+    assert set(got) == set(per)
+    for key, parties in per.items():
+        ranked = sorted(parties.items(), key=lambda kv: (-kv[1], kv[0]))
+        total = sum(parties.values())
+        top = sum(v for _, v in ranked[:10])
+        r = got[key]
+        assert r.n_counterparties == len(parties)
+        assert _close(r.total_exposure, total) and _close(r.top_exposure, top)
+        assert _close(r.top_share, top / total if total else None)
