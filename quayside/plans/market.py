@@ -633,3 +633,50 @@ def trade_slippage_daily(spark: SparkSession, tables_dir: str, slice_ms: int = F
         F.avg(F.abs(bps)).alias("avg_abs_slippage_bps"),
         F.max(F.abs(bps)).alias("max_abs_slippage_bps"),
     )
+
+
+QUOTE_TWAP_DAILY_SQL = f"""
+WITH q AS (SELECT DISTINCT seq, id, "timestamp", bid, ask FROM quotes
+           WHERE id IS NOT NULL AND "timestamp" IS NOT NULL AND bid IS NOT NULL AND ask IS NOT NULL
+             AND bid <= ask),
+d AS (SELECT *, {_DAY_SQL} AS day, (bid + ask) / 2 AS mid FROM q),
+n AS (SELECT *, lead("timestamp") OVER (PARTITION BY id, day ORDER BY "timestamp", seq) AS next_ts FROM d)
+SELECT id, day, count(*) AS n_quotes,
+       CASE WHEN sum(next_ts - "timestamp") > 0
+            THEN sum(mid * (next_ts - "timestamp")) / sum(next_ts - "timestamp") END AS twap_mid,
+       CAST(coalesce(sum(next_ts - "timestamp"), 0) AS BIGINT) AS covered_ms
+FROM n GROUP BY id, day
+"""
+
+
+def quote_twap_daily(spark: SparkSession, tables_dir: str, slice_ms: int = MS_PER_MINUTE) -> DataFrame:
+    """Per instrument and UTC day: valid quotes, their time-weighted average mid and the time covered.
+
+    Each mid stands until the instrument's next valid quote of the same day; the day's last quote
+    carries no weight.  The successor of a quote comes from a ``lead`` window over (instrument, slice);
+    only the last quote of each slice looks up the first quote of the next non-empty slice, through a
+    per-slice summary, so no task holds a whole instrument-day.
+    """
+    q = _valid_quotes(spark, tables_dir).select(
+        "seq", "id", "timestamp", ((F.col("bid") + F.col("ask")) / 2).alias("mid"),
+        utc_day("timestamp").alias("day"), slice_index("timestamp", slice_ms).alias("__slice"),
+    )
+    w = Window.partitionBy("id", "__slice").orderBy("timestamp", "seq")
+    inner = q.withColumn("next_ts", F.lead("timestamp").over(w))
+    firsts = q.groupBy("id", "day", "__slice").agg(F.min("timestamp").alias("first_ts"))
+    w_s = Window.partitionBy("id", "day").orderBy("__slice")
+    following = firsts.select("id", "__slice", F.lead("first_ts").over(w_s).alias("__next_slice_ts"))
+    slice_ends = inner.where(F.col("next_ts").isNull()).drop("next_ts").join(following, ["id", "__slice"], "left") \
+        .withColumnRenamed("__next_slice_ts", "next_ts")
+    rows = inner.where(F.col("next_ts").isNotNull()).unionByName(slice_ends)
+    dur = F.col("next_ts") - F.col("timestamp")
+    agg = rows.groupBy("id", "day").agg(
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.sum(F.col("mid") * dur).alias("__weighted"),
+        F.sum(dur).alias("__covered"),
+    )
+    return agg.select(
+        "id", "day", "n_quotes",
+        F.when(F.col("__covered") > 0, F.col("__weighted") / F.col("__covered")).alias("twap_mid"),
+        F.coalesce(F.col("__covered"), F.lit(0)).cast("long").alias("covered_ms"),
+    )

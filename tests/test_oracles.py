@@ -16,6 +16,7 @@ CASES = [
     (m.trade_dedup, m.TRADE_DEDUP_SQL, False),
     (m.quote_validation, m.QUOTE_VALIDATION_SQL, False),
     (m.quote_spread_daily, m.QUOTE_SPREAD_DAILY_SQL, False),
+    (m.quote_twap_daily, m.QUOTE_TWAP_DAILY_SQL, False),
     (m.trade_minute_bars, m.TRADE_MINUTE_BARS_SQL, False),
     (m.trade_vwap_daily, m.TRADE_VWAP_DAILY_SQL, False),
     (m.quote_gap_report, m.QUOTE_GAP_REPORT_SQL, False),
