@@ -9,7 +9,7 @@ the typed load, so every rule lives in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.layout import (
@@ -511,3 +511,49 @@ def snapshot_gaps(lines: DataFrame) -> DataFrame:
 def feed_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bank, the weekdays inside its snapshot range for which no event file arrived."""
     return snapshot_gaps(_lines(spark, tables_dir))
+
+
+EVENT_STATUS_TRANSITIONS_SQL = f"""
+WITH {_TYPED_CTE},
+snap AS (
+  SELECT event_id, snapshot_date, event_code, event_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id, snapshot_date
+                                 ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM typed WHERE event_id IS NOT NULL) WHERE rn = 1),
+t AS (SELECT event_code, lag(event_status) OVER (PARTITION BY event_id ORDER BY snapshot_date) AS from_status,
+             event_status AS to_status,
+             lag(snapshot_date) OVER (PARTITION BY event_id ORDER BY snapshot_date) AS prev_date
+      FROM snap)
+SELECT event_code, from_status, to_status, count(*) AS n_transitions
+FROM t WHERE prev_date IS NOT NULL AND from_status IS DISTINCT FROM to_status
+GROUP BY ALL
+"""
+
+
+def status_transitions(typed: DataFrame) -> DataFrame:
+    """Per event code: how often an event's status changed between consecutive snapshots of it.
+
+    Each event's state per snapshot date is its last record of that date (greatest file_name, then
+    line_no); the code is the later snapshot's.  The window runs per event, whose rows are bounded by
+    its number of snapshots.
+    """
+    per_snapshot = latest_by(
+        typed.where(F.col("event_id").isNotNull()).select(
+            "event_id", "snapshot_date", "event_code", "event_status", "file_name", "line_no"
+        ),
+        key=["event_id", "snapshot_date"], order=["file_name", "line_no"],
+    )
+    w = Window.partitionBy("event_id").orderBy("snapshot_date")
+    steps = per_snapshot.select(
+        "event_code",
+        F.lag("event_status").over(w).alias("from_status"),
+        F.col("event_status").alias("to_status"),
+        F.lag("snapshot_date").over(w).alias("__prev"),
+    )
+    changed = steps.where(F.col("__prev").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("event_code", "from_status", "to_status").agg(F.count(F.lit(1)).alias("n_transitions"))
+
+
+def event_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes of credit events between consecutive snapshots, counted per event code."""
+    return status_transitions(typed_records(_lines(spark, tables_dir)))

@@ -37,6 +37,7 @@ CASES = [
     (ce.fixed_width_typed_load, ce.FIXED_WIDTH_TYPED_LOAD_SQL, False),
     (ce.latest_event_snapshot, ce.LATEST_EVENT_SNAPSHOT_SQL, False),
     (ce.event_status_daily_counts, ce.EVENT_STATUS_DAILY_COUNTS_SQL, False),
+    (ce.event_status_transitions, ce.EVENT_STATUS_TRANSITIONS_SQL, False),
     (ce.dispute_amount_by_bank, ce.DISPUTE_AMOUNT_BY_BANK_SQL, False),
     (ce.event_duration_stats, ce.EVENT_DURATION_STATS_SQL, False),
     (ce.duplicate_file_detection, ce.DUPLICATE_FILE_DETECTION_SQL, False),
