@@ -557,3 +557,21 @@ def status_transitions(typed: DataFrame) -> DataFrame:
 def event_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status changes of credit events between consecutive snapshots, counted per event code."""
     return status_transitions(typed_records(_lines(spark, tables_dir)))
+
+
+PARTY_DISPUTE_RATE_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT bank_code, local_party_id, count(*) AS n_events, count(*) FILTER (WHERE disputed) AS n_disputed,
+       count(*) FILTER (WHERE disputed) / count(*) AS dispute_share
+FROM latest GROUP BY bank_code, local_party_id
+"""
+
+
+def party_dispute_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bank and local party: events in their latest state, how many are disputed, and the share."""
+    latest = latest_event_snapshot(spark, tables_dir)
+    agg = latest.groupBy("bank_code", "local_party_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(F.col("disputed"), F.lit(1))).alias("n_disputed"),
+    )
+    return agg.withColumn("dispute_share", F.col("n_disputed") / F.col("n_events"))

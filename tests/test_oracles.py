@@ -39,6 +39,7 @@ CASES = [
     (ce.event_status_daily_counts, ce.EVENT_STATUS_DAILY_COUNTS_SQL, False),
     (ce.event_status_transitions, ce.EVENT_STATUS_TRANSITIONS_SQL, False),
     (ce.dispute_amount_by_bank, ce.DISPUTE_AMOUNT_BY_BANK_SQL, False),
+    (ce.party_dispute_rate, ce.PARTY_DISPUTE_RATE_SQL, False),
     (ce.event_duration_stats, ce.EVENT_DURATION_STATS_SQL, False),
     (ce.duplicate_file_detection, ce.DUPLICATE_FILE_DETECTION_SQL, False),
     (ce.feed_party_resolution, ce.FEED_PARTY_RESOLUTION_SQL, False),
