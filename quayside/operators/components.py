@@ -6,11 +6,11 @@ smallest label among its left nodes and each left node the smallest label among
 Labels only decrease, so the loop stops when a round changes nothing; the label is then the smallest
 left key of the component.
 
-Each round is two map-side combinable ``min`` aggregations and two equi-joins, so a right node
-shared by a third of all left nodes (or the reverse) never gathers its neighbours in one task.  The
-label table is checkpointed every round, which keeps plans short and makes a lost executor cost one
-round rather than all of them.  Each round also replaces a node's label by its label's label
-(pointer jumping), so long chains collapse in a logarithmic number of rounds.
+Each round also replaces a node's label by its label's label (pointer jumping), so long chains collapse
+in a logarithmic number of rounds.  Right nodes with a single left node link nothing and are dropped at
+the start.  Both label tables are written every round: that keeps plans short, makes a lost executor cost
+one round, and leaves each join with plain inputs, which adaptive execution can split when a right node
+is shared by a large part of all left nodes.
 """
 
 from __future__ import annotations
@@ -25,16 +25,21 @@ from quayside.session import cut_lineage
 log = logging.getLogger(__name__)
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(left, component) for every left node of ``edges``; component = smallest left key linked to it.
 
     ``edges`` holds one row per link (duplicates are fine); null keys must be removed beforehand.
     """
-    e = cut_lineage(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), "cc_edges")
-    labels = e.select("l").distinct().select("l", F.col("l").alias("label"))
-    for round_no in range(max_rounds):
-        right_label = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        hop = e.join(right_label, "r").groupBy("l").agg(F.min("label").alias("label"))
+    every = cut_lineage(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), "cc_edges")
+    ends = every.groupBy("r").agg(F.min("l").alias("first"), F.max("l").alias("last"))
+    # The first labels come with the ends: a right node's smallest left node.
+    right_label = cut_lineage(ends.where("first <> last").select("r", F.col("first").alias("label")), "cc_right")
+    links = cut_lineage(every.join(right_label.select("r"), "r"), "cc_links")
+    labels = links.select("l").distinct().select("l", F.col("l").alias("label"))
+    round_no = 0
+    while True:
+        hop = links.join(right_label, "r").groupBy("l").agg(F.min("label").alias("label"))
+        hop = cut_lineage(hop, "cc_hop")
         # Pointer jumping: a label is itself a left node, so take its label too.  This halves
         # long chains each round instead of moving labels one hop at a time.
         parent = hop.select(F.col("l").alias("label"), F.col("label").alias("parent_label"))
@@ -47,9 +52,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
             jumped.join(old, "l").select("l", "label", (F.col("label") < F.col("old_label")).alias("changed")),
             "cc_labels",
         )
-        changed = written.where("changed").limit(1).count()
         labels = written.select("l", "label")
-        log.info("components round %d, changed=%d", round_no, changed)
-        if changed == 0:
-            return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge within {max_rounds} rounds")
+        round_no += 1
+        log.info("components round %d", round_no)
+        if written.where("changed").isEmpty():
+            break
+        right_label = cut_lineage(links.join(labels, "l").groupBy("r").agg(F.min("label").alias("label")), "cc_right")
+    alone = every.select("l").distinct().join(labels, "l", "left")
+    return alone.select(F.col("l").alias(left), F.coalesce("label", "l").alias("component"))
