@@ -1,31 +1,57 @@
-"""Streams of quote and trade messages landing as Parquet files in arrival order.
+"""Streams of quote and trade messages landing as Parquet files.
 
-Replays repeat a whole message, arrival time included, so they are dropped with a watermark on the
-arrival time (``dropDuplicatesWithinWatermark``): the dedup state only spans the watermark delay.
+A replay repeats a whole message, arrival time included.  Each stream keeps the messages it has accepted
+in a log split by arrival day, and a message counts as a replay only if that log holds it.  No message is
+dropped for landing late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quayside.functions.timecols import MS_PER_MINUTE, floor_to
 from quayside.operators.asof import asof_join
+from quayside.operators.fill import forward_fill
 from quayside.operators.running import running_max_before
 
 QUOTE_STREAM_SCHEMA = "seq long, id long, timestamp long, bid double, ask double, received_at timestamp"
 TRADE_STREAM_SCHEMA = "seq long, id long, timestamp long, price double, quantity double, received_at timestamp"
-REPLAY_WINDOW = "10 minutes"
 
 
 def message_stream(spark: SparkSession, landing: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages from Parquet files landing in ``landing``, replays dropped."""
+    """Messages from Parquet files landing in ``landing``, as they are."""
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing).withWatermark("received_at", REPLAY_WINDOW).dropDuplicatesWithinWatermark(["seq"])
+    return reader.load(landing)
+
+
+def message_log(spark: SparkSession, log: str, columns: DataFrame, up_to: int) -> DataFrame:
+    """Messages accepted in batches up to ``up_to``, with their batch_id and arrival ``day``."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in columns.dtypes)
+    return spark.read.schema(f"{fields}, batch_id long, day string").parquet(log).where(F.col("batch_id") <= up_to)
+
+
+def first_deliveries(batch: DataFrame, log: str, batch_id: int, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """The messages of ``batch`` that no earlier batch held, each once; they are added to ``log``.
+
+    Only the arrival days that occur in the batch are read from the log.  A batch that runs again
+    rewrites its own part of the log.
+    """
+    spark, keys = batch.sparkSession, list(keys)
+    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+    rows = batch.withColumn("day", day).dropDuplicates(keys)
+    if _exists(spark, log):
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        known = message_log(spark, log, batch, batch_id - 1).where(F.col("day").isin(days))
+        rows = rows.join(known.select(*keys), keys, "left_anti")
+    own = f"{log}/batch_id={batch_id}"
+    rows.select(*batch.columns, "day").write.mode("overwrite").partitionBy("day").parquet(own)
+    return spark.read.schema(batch.schema).parquet(own).select(*batch.columns)
 
 
 # --------------------------------------------------------------------------------------------------
@@ -33,53 +59,52 @@ def message_stream(spark: SparkSession, landing: str, schema: str, max_files_per
 # --------------------------------------------------------------------------------------------------
 
 FILLED_QUOTE_SCHEMA = "seq long, id long, timestamp long, received_at timestamp, bid double, ask double"
-FILL_STATE_SCHEMA = "bid double, ask double"
-
-
-def _fill_group_function():
-    # Built inside a function so it is shipped by value: executors need no copy of this package.
-    def fill_group(key, batches, state):
-        import pandas as pd
-
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
-        last_bid, last_ask = state.get if state.exists else (None, None)
-        bid = pdf["bid"].copy()
-        ask = pdf["ask"].copy()
-        if last_bid is not None and pd.isna(bid.iloc[0]):
-            bid.iloc[0] = last_bid
-        if last_ask is not None and pd.isna(ask.iloc[0]):
-            ask.iloc[0] = last_ask
-        pdf["bid"] = bid.ffill()
-        pdf["ask"] = ask.ffill()
-        tail = pdf.iloc[-1]
-        state.update((
-            None if pd.isna(tail["bid"]) else float(tail["bid"]),
-            None if pd.isna(tail["ask"]) else float(tail["ask"]),
-        ))
-        yield pdf[["seq", "id", "timestamp", "received_at", "bid", "ask"]]
-
-    return fill_group
+FILLED_QUOTE_COLUMNS = ["seq", "id", "timestamp", "received_at", "bid", "ask"]
 
 
 def fill_quote_stream(
-    spark: SparkSession, landing: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Forward fill bid and ask per instrument in arrival order, as quotes stream in.
 
-    The last bid and ask of each instrument live in Spark's state store (one small row per
-    instrument); each micro-batch fills an instrument's new messages from that state, in
-    (received_at, seq) order.  Output goes to a Parquet file sink (exactly-once with the checkpoint).
+    Each micro-batch fills its new messages in (received_at, seq) order, starting from the last bid and
+    ask of each instrument in ``<root>/last/v=<n>``.  The work is split by instrument and arrival
+    minute.  Filled quotes go to ``<root>/filled/batch_id=<n>``; a batch that runs again rewrites its
+    own folders.  A message that lands after later arrivals is filled from the state at that moment.
     """
+    def fill(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        new = first_deliveries(batch, f"{root}/messages", batch_id).select(*FILLED_QUOTE_COLUMNS, F.lit(1).alias("fresh"))
+        last = read_keyed_table(spark, f"{root}/last", before=batch_id)
+        rows = new
+        if last is not None:  # the state stands before all messages of the batch
+            nothing = [F.lit(None).cast(kind).alias(c) for c, kind in (("seq", "long"), ("timestamp", "long"), ("received_at", "timestamp"))]
+            rows = new.unionByName(last.select("id", "bid", "ask", *nothing, F.lit(0).alias("fresh")))
+        minute = F.when(F.col("fresh") == 1, F.coalesce(F.floor(F.unix_micros("received_at") / F.lit(60_000_000)), F.lit(-1)))
+        filled = forward_fill(rows, ["id"], ["fresh", "received_at", "seq"], ["bid", "ask"], bucket=minute)
+        out = f"{root}/filled/batch_id={batch_id}"
+        filled.where(F.col("fresh") == 1).select(*FILLED_QUOTE_COLUMNS).write.mode("overwrite").parquet(out)
+        state = spark.read.schema(FILLED_QUOTE_SCHEMA).parquet(out)
+        if last is not None:
+            state = state.unionByName(last.select("id", "bid", "ask"), allowMissingColumns=True)
+        order = F.struct(F.col("seq").isNotNull(), "received_at", "seq")
+        state.groupBy("id").agg(F.max_by(F.struct("bid", "ask"), order).alias("m")).select("id", "m.*").write.mode(
+            "overwrite"
+        ).parquet(f"{root}/last/v={batch_id}")
+
     quotes = message_stream(spark, landing, QUOTE_STREAM_SCHEMA, max_files_per_trigger)
-    filled = quotes.groupBy("id").applyInPandasWithState(
-        _fill_group_function(), FILLED_QUOTE_SCHEMA, FILL_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     return (
-        filled.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start(out_path)
+        quotes.writeStream.foreachBatch(fill).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
     )
 
 
+def read_filled_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """All quotes filled so far."""
+    return spark.read.schema(f"{FILLED_QUOTE_SCHEMA}, batch_id long").parquet(f"{root}/filled").select(*FILLED_QUOTE_COLUMNS)
+
+
 # --------------------------------------------------------------------------------------------------
 # Latest quote per instrument: an idempotent, versioned upsert
 # --------------------------------------------------------------------------------------------------
@@ -87,6 +112,11 @@ def fill_quote_stream(
 LATEST_COLUMNS = ["id", "seq", "timestamp", "bid", "ask"]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
@@ -194,7 +224,8 @@ def stream_minute_bars(spark: SparkSession, landing: str, root: str, checkpoint:
         if prev is not None:
             prev_max = prev.agg(F.max("max_ts")).first()[0]
             open_bars = prev.where(F.col("minute_start").isNotNull()).drop("max_ts")
-        trades = batch.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & F.col("price").isNotNull())
+        new = first_deliveries(batch, f"{root}/messages", batch_id)
+        trades = new.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & F.col("price").isNotNull())
         initial = F.lit(prev_max).cast("long") if prev_max is not None else None
         flagged = running_max_before(
             trades, ["received_at", "seq"], "timestamp",
@@ -250,8 +281,6 @@ def read_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------------
 
 MATCH_COLUMNS = ["seq", "id", "timestamp", "price", "quantity", "quote_seq", "quote_timestamp", "bid", "ask"]
-# Longest delay between a quote's event time and its arrival that the as-of stream waits for.
-QUOTE_LATENESS_MS = 4 * 3_600_000
 _MATCH_SCHEMA = ("seq long, id long, timestamp long, price double, quantity double, quote_seq long, "
                  "quote_timestamp long, bid double, ask double, batch_id long")
 
@@ -267,44 +296,29 @@ def _best_matches(rows: DataFrame) -> DataFrame:
 
 
 def stream_trade_quote_asof(spark: SparkSession, trade_landing: str, quote_landing: str, root: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None,
-                            quote_lateness_ms: int = QUOTE_LATENESS_MS) -> StreamingQuery:
+                            checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Attach to every streamed trade its instrument's prevailing quote in event time.
 
-    Both feeds arrive as one stream (a union, tagged by kind).  Each micro-batch stores its distinct
-    quotes and trades under ``<root>/quotes`` and ``<root>/trades`` (keyed by batch id) and appends
-    match rows to ``<root>/matches``: new trades matched against the quotes so far, and earlier trades
-    of the same instruments whose match a newly arrived (late) quote improves.  A match only ever
-    improves, so a trade's current match is its best row.
-
-    Trades are held until their quote can no longer change: once messages up to arrival time A have
-    been read, a future quote arrives at or after A and so has an event time of at least
-    A - ``quote_lateness_ms``; a trade before that time is final.  Final matches are emitted once, to
-    ``<root>/final/batch_id=<n>``; the arrival high-water mark is kept in ``<root>/arrival/v=<n>``.
+    Both feeds arrive as one stream (a union, tagged by kind), and each micro-batch adds its new messages
+    to ``<root>/messages``.  It then appends match rows to ``<root>/matches``: new trades matched against
+    the quotes so far, and corrections for earlier trades whose match a newly arrived quote improves,
+    however late that quote is.  A match only ever improves, so a trade's current match is its best row.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.persist()
-        quotes = batch.where(F.col("kind") == "quote").select("seq", "id", "timestamp", "bid", "ask")
-        trades = batch.where(F.col("kind") == "trade").select("seq", "id", "timestamp", "price", "quantity")
-        quotes.write.mode("overwrite").parquet(f"{root}/quotes/batch_id={batch_id}")
-        trades.write.mode("overwrite").parquet(f"{root}/trades/batch_id={batch_id}")
-        arrival_ms = batch.agg(F.max(F.unix_millis("received_at"))).first()[0]
-        batch.unpersist()
-
-        all_quotes = spark.read.schema("seq long, id long, timestamp long, bid double, ask double, batch_id long") \
-            .parquet(f"{root}/quotes").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        all_trades = spark.read.schema(
-            "seq long, id long, timestamp long, price double, quantity double, batch_id long"
-        ).parquet(f"{root}/trades").where(F.col("batch_id") <= batch_id)
-        older = all_trades.where(F.col("batch_id") < batch_id).drop("batch_id")
-        new_q = spark.read.parquet(f"{root}/quotes/batch_id={batch_id}")
+        first_deliveries(batch, f"{root}/messages", batch_id, ["kind", "seq"])
+        messages = message_log(spark, f"{root}/messages", batch, batch_id)
+        own = F.col("batch_id") == batch_id
+        quotes = messages.where(F.col("kind") == "quote")
+        trades = messages.where(F.col("kind") == "trade")
+        quote_columns, trade_columns = ["seq", "id", "timestamp", "bid", "ask"], ["seq", "id", "timestamp", "price", "quantity"]
+        all_quotes, new_q = quotes.select(*quote_columns), quotes.where(own).select(*quote_columns)
+        older, fresh = trades.where(~own).select(*trade_columns), trades.where(own).select(*trade_columns)
         reach = new_q.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).groupBy("id").agg(
             F.min("timestamp").alias("__from")
         )
         touched = older.join(reach, "id").where(F.col("timestamp") >= F.col("__from")).drop("__from")
-        fresh = spark.read.parquet(f"{root}/trades/batch_id={batch_id}")
         # Only quotes of instruments traded in this batch, up to its latest trade time, can match its trades.
         latest_trade = fresh.agg(F.max("timestamp")).first()[0]
         traded = fresh.where(F.col("id").isNotNull()).select("id").distinct()
@@ -317,26 +331,6 @@ def stream_trade_quote_asof(spark: SparkSession, trade_landing: str, quote_landi
             f"{root}/matches/batch_id={batch_id}"
         )
 
-        previous = read_keyed_table(spark, f"{root}/arrival", before=batch_id)
-        prev_mark = previous.first()["arrival_ms"] if previous is not None else None
-        mark = max([v for v in (prev_mark, arrival_ms) if v is not None], default=None)
-        if mark is not None:
-            horizon = mark - quote_lateness_ms
-            ts = F.col("timestamp")
-            newly_final = ts.isNull() | (ts < F.lit(horizon))
-            if prev_mark is not None:
-                old_horizon = prev_mark - quote_lateness_ms
-                # Earlier trades become final when the horizon passes them; this batch's trades as soon
-                # as they are behind it.
-                newly_final = newly_final & ((F.col("batch_id") == batch_id) | (ts >= F.lit(old_horizon)))
-            final_seqs = all_trades.where(newly_final).select("seq").distinct()
-            matches = spark.read.schema(_MATCH_SCHEMA).parquet(f"{root}/matches") \
-                .where(F.col("batch_id") <= batch_id).join(final_seqs, "seq", "left_semi")
-            _best_matches(matches).write.mode("overwrite").parquet(f"{root}/final/batch_id={batch_id}")
-        spark.createDataFrame([(mark,)], "arrival_ms long").write.mode("overwrite").parquet(
-            f"{root}/arrival/v={batch_id}"
-        )
-
     quotes = message_stream(spark, quote_landing, QUOTE_STREAM_SCHEMA, max_files_per_trigger)
     trades = message_stream(spark, trade_landing, TRADE_STREAM_SCHEMA, max_files_per_trigger)
     both = quotes.select(F.lit("quote").alias("kind"), "seq", "id", "timestamp", "bid", "ask",
@@ -351,11 +345,6 @@ def stream_trade_quote_asof(spark: SparkSession, trade_landing: str, quote_landi
     )
 
 
-def read_final_trade_quote_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Matches emitted as final so far (trades whose quote can no longer change)."""
-    return spark.read.schema(_MATCH_SCHEMA).parquet(f"{root}/final").select(*MATCH_COLUMNS)
-
-
 def read_trade_quote_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Every trade's match at the end of the stream: final ones and those still held (best so far)."""
+    """Every trade's current match, corrections applied."""
     return _best_matches(spark.read.schema(_MATCH_SCHEMA).parquet(f"{root}/matches").select(*MATCH_COLUMNS))
