@@ -1,9 +1,9 @@
 """Placement of nodes in parent-pointer forests (for example limit trees), with cycle detection.
 
-The upward chains are expanded frontier by frontier: each round joins the newest (node, ancestor)
-pairs with the parent table and keeps only pairs not seen before, so a cycle stops the expansion
-after one turn.  The pairs number nodes times depth - the chains, never all pairs of a tree - and
-each round is checkpointed to the shared folder to keep plans short.
+Each round doubles how far up every node has looked, so a chain of any depth takes a logarithmic number
+of rounds, and no list of ancestors is ever built.  A node whose chain is still going on after as many
+steps as its scope has nodes leads into a cycle.  Each round is written to the shared folder to keep
+plans short.
 """
 
 from __future__ import annotations
@@ -16,13 +16,25 @@ from pyspark.sql import functions as F
 from quayside.session import cut_lineage
 
 
-def tree_rollup(nodes: DataFrame, scope: Sequence[str], node: str, parent: str, max_rounds: int = 64) -> DataFrame:
+def _cycle_descendants(nodes: DataFrame, scope: list[str]) -> DataFrame:
+    """Number of other nodes that pass through each node, among (scope, id, parent) rows that lead into cycles."""
+    parents = nodes.select(*scope, F.col("id").alias("anc"), F.col("parent").alias("next"))
+    pairs = nodes.where("parent <> id").select(*scope, "id", F.col("parent").alias("anc"))
+    frontier = closure = cut_lineage(pairs, "cycle_pairs")
+    while not frontier.isEmpty():
+        step = frontier.join(parents, [*scope, "anc"]).select(*scope, "id", F.col("next").alias("anc")).where("anc <> id")
+        frontier = cut_lineage(step.distinct().join(closure, [*scope, "id", "anc"], "left_anti"), "cycle_pairs")
+        closure = closure.unionByName(frontier)
+    return closure.groupBy(*scope, F.col("anc").alias("id")).agg(F.count("*").alias("below"))
+
+
+def tree_rollup(nodes: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
     """For every node: root, depth and number of descendants within its scope.
 
     ``nodes`` holds one row per (scope, node) with its parent id (null for none).  A parent absent from
     the scope counts as no parent.  The root is the last node reached going up (the node itself when it
     has no parent); depth counts the steps.  Nodes on or leading into a cycle get null root and depth.
-    ``n_descendants`` counts nodes whose upward chain passes through the node.
+    ``n_descendants`` counts other nodes whose upward chain passes through the node.
     Output: scope columns, node, root, depth, n_descendants.
     """
     scope = list(scope)
@@ -33,42 +45,45 @@ def tree_rollup(nodes: DataFrame, scope: Sequence[str], node: str, parent: str,
         .select(*scope, "id", F.when(F.col("__present"), F.col("parent")).alias("parent")),
         "tree_nodes",
     )
-    parents = n.where(F.col("parent").isNotNull()).select(*scope, F.col("id").alias("anc"), F.col("parent").alias("next"))
-
-    first = cut_lineage(
-        n.where(F.col("parent").isNotNull()).select(*scope, "id", F.col("parent").alias("anc"), F.lit(1).alias("dist")),
-        "tree_closure",
+    largest = n.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
+    # After k rounds a node knows the chain of up to 2**k nodes that starts with it (its last node and its
+    # length), the node that follows this chain, and how many nodes below reach it in under 2**k steps.
+    state = n.select(
+        *scope, "id", "parent", F.col("parent").alias("next"), F.col("id").alias("last"),
+        F.lit(1).cast("long").alias("length"), F.lit(1).cast("long").alias("below"),
     )
-    rounds = [first]
-    frontier = first
-    for _ in range(max_rounds):
-        closure = rounds[0]
-        for r in rounds[1:]:
-            closure = closure.unionByName(r)
-        step = frontier.join(parents, scope + ["anc"]).select(
-            *scope, "id", F.col("next").alias("anc"), (F.col("dist") + 1).alias("dist")
-        ).where(F.col("anc") != F.col("id"))
-        new = step.join(closure, scope + ["id", "anc"], "left_anti").dropDuplicates(scope + ["id", "anc"])
-        new = cut_lineage(new, "tree_closure")
-        if new.limit(1).count() == 0:
+    seen = 1
+    while seen <= largest:
+        ahead = state.select(
+            *scope, F.col("id").alias("next"), F.col("next").alias("n_next"), F.col("last").alias("n_last"),
+            F.col("length").alias("n_length"),
+        )
+        arrived = state.where("next is not null").groupBy(*scope, F.col("next").alias("id")).agg(F.sum("below").alias("more"))
+        joined = state.join(ahead, scope + ["next"], "left").join(arrived, scope + ["id"], "left")
+        state = cut_lineage(
+            joined.select(
+                *scope, "id", "parent", F.col("n_next").alias("next"), F.coalesce("n_last", "last").alias("last"),
+                (F.col("length") + F.coalesce("n_length", F.lit(0))).alias("length"),
+                # Sums on cycles grow without end and are replaced below.
+                F.coalesce(F.try_add("below", F.coalesce("more", F.lit(0))), "below").alias("below"),
+            ),
+            "tree_rounds",
+        )
+        seen *= 2
+        if state.where("next is not null").isEmpty():
             break
-        rounds.append(new)
-        frontier = new
-    else:
-        raise RuntimeError(f"tree expansion did not finish within {max_rounds} rounds")
-    closure = rounds[0]
-    for r in rounds[1:]:
-        closure = closure.unionByName(r)
-
-    roots = n.where(F.col("parent").isNull()).select(*scope, F.col("id").alias("anc"), F.lit(True).alias("__is_root"))
-    reached = closure.join(roots, scope + ["anc"]).select(*scope, "id", F.col("anc").alias("root"), F.col("dist").alias("depth"))
-    desc = closure.groupBy(*scope, F.col("anc").alias("id")).agg(F.count(F.lit(1)).alias("n_descendants"))
-    out = n.join(reached, scope + ["id"], "left").join(desc, scope + ["id"], "left")
-    is_root = F.col("parent").isNull()
-    return out.select(
+    endless = F.col("next").isNotNull()
+    placed = state.where(~endless).select(
+        *scope, "id", F.col("last").alias("root"), (F.col("length") - 1).alias("depth"), (F.col("below") - 1).alias("below")
+    )
+    cyclic = state.where(endless).select(*scope, "id", "parent")
+    if not cyclic.isEmpty():
+        around = cyclic.select(*scope, "id").join(_cycle_descendants(cyclic, scope), scope + ["id"], "left")
+        placed = placed.unionByName(around, allowMissingColumns=True)
+    return placed.select(
         *scope,
         F.col("id").alias(node),
-        F.when(is_root, F.col("id")).otherwise(F.col("root")).alias("root"),
-        F.when(is_root, F.lit(0)).otherwise(F.col("depth")).cast("int").alias("depth"),
-        F.coalesce(F.col("n_descendants"), F.lit(0)).cast("long").alias("n_descendants"),
+        "root",
+        F.col("depth").cast("int").alias("depth"),
+        F.coalesce("below", F.lit(0)).cast("long").alias("n_descendants"),
     )

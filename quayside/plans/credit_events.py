@@ -109,6 +109,7 @@ def read_event_table(spark: SparkSession, table: str) -> DataFrame:
 
 # Reasons a record is set aside before the typed load, in the order they are tested.
 QUARANTINE_REASONS = ["bad_length", "bad_date", "bad_amount", "bad_flag"]
+AMOUNT_TYPE = "decimal(19,2)"
 
 
 def quarantine_reason(records: DataFrame) -> DataFrame:
@@ -122,7 +123,8 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
             | ~(is_blank_of_width("closed_date", 8) | is_calendar_date("closed_date")),
             "bad_date",
         )
-        .when(~is_decimal_text("amount"), "bad_amount")
+        # An amount can be well written and still have more digits than its warehouse type.
+        .when(~is_decimal_text("amount") | F.trim("amount").try_cast(AMOUNT_TYPE).isNull(), "bad_amount")
         .when(~F.col("technical_flag").isin("0", "1") | ~F.col("dispute_flag").isin("O", "N"), "bad_flag")
         .otherwise("ok")
     )
@@ -164,7 +166,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
         (F.col("technical_flag") == "1").alias("technical"),
         (F.col("dispute_flag") == "O").alias("disputed"),
         blank_to_null("contract_id").alias("contract_id"),
-        F.trim("amount").cast("decimal(19,2)").alias("amount"),
+        F.trim("amount").try_cast(AMOUNT_TYPE).alias("amount"),
     )
 
 

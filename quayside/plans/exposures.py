@@ -8,8 +8,11 @@ as a loader must.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.functions.text import name_key
 from quayside.operators.align import flatten_structs
@@ -96,15 +99,15 @@ def convert_to_json(docs: DataFrame, dest: str) -> DataFrame:
     """Write accepted documents' exposures to ``<dest>/exposure_<date>`` and limits to
     ``<dest>/limit_<date>`` as JSON Lines, and rejected documents to ``<dest>/_rejected``.
 
-    Each entity is written by one parallel job partitioned by value date into a staging folder next
-    to ``dest``; each date's folder is then renamed to its final name (a metadata operation).  All
+    Each entity is written by one parallel job partitioned by value date into a staging folder under
+    ``dest``; each date's folder is then renamed to its final name (a metadata operation).  All
     target names are checked before the first rename: if one exists, no target is touched.  An
     entity without records on a date gets no folder.  Returns the exposures written, with the value
     date taken from the folder name.
     """
     spark = docs.sparkSession
     exposures, limits, rejected = split_documents(docs)
-    stage = scratch_dir(spark, "xml_json_stage")
+    stage = f"{dest.rstrip('/')}/_stage-{uuid.uuid4().hex[:12]}"
     clustered_by_partition(exposures, ["value_date"]).write.partitionBy("value_date").json(f"{stage}/exposure")
     clustered_by_partition(limits, ["value_date"]).write.partitionBy("value_date").json(f"{stage}/limit")
 
@@ -121,16 +124,19 @@ def convert_to_json(docs: DataFrame, dest: str) -> DataFrame:
         sfs, spath = _fs(spark, source)
         if not sfs.rename(spath, _fs(spark, target)[1]):
             raise OSError(f"could not move {source} to {target}")
+    fs.delete(_fs(spark, stage)[1], True)
     rejected.write.mode("errorifexists").parquet(f"{dest.rstrip('/')}/_rejected")
     return read_json_exposures(spark, dest, exposures.schema)
 
 
 def read_json_exposures(spark: SparkSession, dest: str, schema) -> DataFrame:
-    """Read back every ``exposure_<date>`` folder with the date as a string column in front."""
+    """Read back every ``exposure_<date>`` folder with the date as a string column in front (no folder, no rows)."""
     fields = [f for f in schema.fields if f.name != "value_date"]
-    from pyspark.sql.types import StructType
-
-    rows = spark.read.schema(StructType(fields)).json(f"{dest.rstrip('/')}/exposure_*")
+    folders = f"{dest.rstrip('/')}/exposure_*"
+    fs, pattern = _fs(spark, folders)
+    if not fs.globStatus(pattern):
+        return spark.createDataFrame([], StructType([StructField("value_date", StringType()), *fields])).select("value_date", *FLAT_EXPOSURE)
+    rows = spark.read.schema(StructType(fields)).json(folders)
     date = F.regexp_extract(F.col("_metadata.file_path"), r"/exposure_([^/]+)/[^/]*$", 1)
     return rows.select(date.alias("value_date"), *FLAT_EXPOSURE)
 
@@ -239,7 +245,7 @@ def limit_usage(exposures: DataFrame, limits: DataFrame) -> DataFrame:
     status = F.when(exposure > F.col("hard"), "breach").when(exposure > F.col("soft"), "warning").otherwise("ok")
     return j.select(
         "value_date", "limit_id", "counterparty_id", "soft", "hard", exposure.alias("exposure"),
-        (exposure / F.col("hard")).alias("utilization"), status.alias("status"),
+        F.try_divide(exposure, F.col("hard")).alias("utilization"), status.alias("status"),
     )
 
 

@@ -31,8 +31,6 @@ from quayside.sources.events import QUOTE_SCHEMA, TRADE_SCHEMA, labelled_events,
 FILL_SLICE_MS = MS_PER_MINUTE
 # The global (all-instrument) order of the wide view is cut into minute slices.
 PIVOT_SLICE_MS = MS_PER_MINUTE
-# Upper bound on the instruments shown side by side in the wide view (its width is 4 per instrument).
-MAX_WIDE_INSTRUMENTS = 100
 STALE_GAP_MS = 300_000
 LATE_ARRIVAL_MS = 300_000
 
@@ -98,15 +96,10 @@ def trade_quote_fill(spark: SparkSession, tables_dir: str, slice_ms: int = FILL_
 WIDE_MEASURES = ["bid", "ask", "price", "quantity"]
 
 
-def watchlist_ids(instruments: DataFrame, limit: int = MAX_WIDE_INSTRUMENTS) -> list[int]:
-    """Ids of the watchlist instruments, ascending.  Refuses lists longer than ``limit``."""
-    rows = (
-        instruments.where(F.col("watchlist")).select("id").distinct().orderBy("id").limit(limit + 1).collect()
-    )
-    ids = [r[0] for r in rows if r[0] is not None]
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} watchlist instruments; the wide view would be too wide")
-    return ids
+def watchlist_ids(instruments: DataFrame) -> list[int]:
+    """Ids of the watchlist instruments, ascending.  They become columns, so the list is read by the driver."""
+    rows = instruments.where(F.col("watchlist") & F.col("id").isNotNull()).select("id").distinct().orderBy("id").collect()
+    return [r["id"] for r in rows]
 
 
 def _wide_sql() -> str:

@@ -55,16 +55,13 @@ PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ig
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Spread documents over all task slots when the input has fewer partitions than slots.
+    """Spread documents evenly over the tasks that parse them.
 
-    Parsing costs far more than moving the text (about a megabyte per second per task), so a table
-    stored in few large row groups is shuffled round-robin first; a table that already arrives in
-    enough partitions is left alone.
+    Parsing costs far more than moving the text (about a megabyte per second per task), and tables of
+    documents are often stored in few large row groups, so the rows are always dealt out first.
     """
-    slots = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < slots:
-        return docs.repartition(slots)
-    return docs
+    spark = docs.sparkSession
+    return docs.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def parse_documents(docs: DataFrame, schema: StructType = DOCUMENT_TEXT) -> DataFrame:
