@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, block_docum
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = families.join(blocks, "component").select("doc", "component", block.alias("block"), others)
     pair = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    texts = keyed.join(dealt.select("doc", "component", *pair), "doc")
+    # The families grow with the corpus, so they are never broadcast, and the plan is the same at every size.
+    texts = keyed.join(dealt.select("doc", "component", *pair).hint("merge"), "doc")
     confirmed = texts.groupBy("component", "low", "high").applyInArrow(_confirm(min_percent), "doc long, hub long")
 
     components = _components(confirmed.union(copies))
