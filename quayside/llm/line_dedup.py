@@ -56,7 +56,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFr
     keyed = docs.select(document_key().alias("doc"), F.col("text").cast("string"))
     lines = cut_lineage(keyed.mapInArrow(_keys(min_length), "doc long, high long, low long"), "line_keys")
     shared = lines.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    shared = shared.where("first < last").drop("last")
+    # Written first, so that the join below can split a line that a large part of all documents hold.
+    shared = cut_lineage(shared.where("first < last").drop("last"), "shared_lines")
     later = lines.join(shared, ["high", "low"]).where("doc > first")
     drops = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("high", "low")).alias("_drop"))
 
