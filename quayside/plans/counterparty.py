@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.operators.align import align_to_schema
 from quayside.operators.cdc import change_capture, merge_by_key
 from quayside.operators.dedup import latest_by
-from quayside.operators.drift import capture_history, drift_report, latest_capture
+from quayside.operators.drift import capture_history, drift_report, latest_capture, table_drift
 from quayside.session import cut_lineage, fresh_table_name, read_table, scratch_dir
 from quayside.sinks.files import JSON_TIMESTAMP_FORMAT, write_json_folder
 from quayside.sinks.tables import create_table_as_select, delimited_table_sink, static_partition_overwrite
@@ -81,6 +81,11 @@ def table_column_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_list(spark, {"source": _src(spark, tables_dir), "target": _wh(spark, tables_dir)})
 
 
+def counterparty_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the source counterparty table or its warehouse copy: drift status and rows with a value."""
+    return table_drift(_src(spark, tables_dir), _wh(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------------------------------
 # Change capture and merge
 # --------------------------------------------------------------------------------------------------
@@ -182,21 +187,24 @@ def evolve_and_load(source: DataFrame, table: str, partition: dict[str, object])
     Source columns missing from the table are added (with the source type, before the partition
     columns); no column is ever dropped; a column whose type differs keeps the table's type and the
     values are converted.  The partition is then replaced with the source rows, matched by name.
+    Names that differ only in case are one column.
     Returns the report: column_name, action ('added' / 'type_kept'), source_type, target_type.
     A second run with the same source adds nothing.
     """
     spark = source.sparkSession
-    target = {f.name: f for f in spark.table(table).schema.fields}
+    target = {f.name.lower(): f for f in spark.table(table).schema.fields}
+    source = source.toDF(*[target[c.lower()].name if c.lower() in target else c for c in source.columns])
     report = []
     added = []
     for f in source.schema.fields:
         if f.name in partition:
             continue
-        if f.name not in target:
+        known = target.get(f.name.lower())
+        if known is None:
             added.append(f)
             report.append((f.name, "added", f.dataType.simpleString(), None))
-        elif target[f.name].dataType != f.dataType:
-            report.append((f.name, "type_kept", f.dataType.simpleString(), target[f.name].dataType.simpleString()))
+        elif known.dataType != f.dataType:
+            report.append((f.name, "type_kept", f.dataType.simpleString(), known.dataType.simpleString()))
     if added:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")

@@ -24,6 +24,7 @@ from quayside.operators.components import bipartite_components
 from quayside.operators.dedup import latest_by
 from quayside.operators.framing import header_trailer_trim, load_audit
 from quayside.session import fresh_table_name, read_table, scratch_dir
+from quayside.sinks.files import write_by_outcome
 from quayside.sinks.tables import create_partitioned_table, dynamic_partition_overwrite
 from quayside.sources.fixed_width import fixed_width_scan, read_feed_files
 
@@ -133,15 +134,10 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
 
 def fixed_width_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every record, write quarantined and accepted records apart, return the reasons."""
-    checked = quarantine_reason(header_trailer_trim(_lines(spark, tables_dir)))
+    checked = quarantine_reason(header_trailer_trim(_lines(spark, tables_dir))).select("file_name", "line_no", "line", "reason")
     out = scratch_dir(spark, "feed_quarantine")
-    checked.where(F.col("reason") != "ok").select("file_name", "line_no", "line", "reason") \
-        .write.mode("errorifexists").parquet(f"{out}/quarantine")
-    checked.where(F.col("reason") == "ok").select("file_name", "line_no", "line") \
-        .write.mode("errorifexists").parquet(f"{out}/accepted")
-    bad = spark.read.parquet(f"{out}/quarantine").select("file_name", "line_no", "reason")
-    good = spark.read.parquet(f"{out}/accepted").select("file_name", "line_no", F.lit("ok").alias("reason"))
-    return bad.unionByName(good)
+    write_by_outcome(checked, out)
+    return spark.read.schema(checked.schema).parquet(out).select("file_name", "line_no", "reason")
 
 
 TEXT_FIELDS = [

@@ -23,6 +23,7 @@ from quayside.operators.dedup import drop_replays
 from quayside.operators.fill import forward_fill as fill_series
 from quayside.operators.fill import pivot_fill
 from quayside.session import read_table, scratch_dir
+from quayside.sinks.files import write_by_outcome
 from quayside.sources.events import QUOTE_SCHEMA, TRADE_SCHEMA, labelled_events, typed_event_scan
 
 # Width of the time slices that split one instrument's timeline across tasks.  A minute keeps a slice of
@@ -242,22 +243,13 @@ def classify_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     return joined.select(*q.columns, reason.alias("reason"))
 
 
-def route_by_reason(checked: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write rows whose reason is 'ok' to ``accepted_path`` (without the reason) and the rest,
-    with their reason, to ``quarantine_path``.  Both writes fail if the target exists."""
-    checked.where(F.col("reason") == "ok").drop("reason").write.mode("errorifexists").parquet(accepted_path)
-    checked.where(F.col("reason") != "ok").write.mode("errorifexists").parquet(quarantine_path)
-
-
 def quote_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every distinct quote, write accepted and quarantined quotes, return (seq, id, reason)."""
     spark_quotes = read_table(spark, tables_dir, "quotes")
     checked = classify_quotes(spark_quotes, read_table(spark, tables_dir, "instruments"))
     out = scratch_dir(spark, "quote_validation")
-    route_by_reason(checked, f"{out}/accepted", f"{out}/quarantine")
-    accepted = spark.read.parquet(f"{out}/accepted").select("seq", "id", F.lit("ok").alias("reason"))
-    rejected = spark.read.parquet(f"{out}/quarantine").select("seq", "id", "reason")
-    return accepted.unionByName(rejected)
+    write_by_outcome(checked, out)
+    return spark.read.schema(checked.schema).parquet(out).select("seq", "id", "reason")
 
 
 # --------------------------------------------------------------------------------------------------

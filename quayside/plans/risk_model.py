@@ -35,7 +35,9 @@ NUMERIC_FEATURES = ["log_amount", "negative_amount", "days_open", "n_prior", "pr
 def event_features(typed: DataFrame) -> DataFrame:
     """Latest state per event with its label (``disputed``) and label-free features."""
     latest = latest_events(typed)
-    prior = typed.select("event_id", F.col("snapshot_date").alias("__snap"), F.col("disputed").alias("__d"))
+    # An event can have several records of one date: the last one is the last by file and line.
+    place = F.struct("snapshot_date", "file_name", "line_no").alias("__place")
+    prior = typed.select("event_id", F.col("snapshot_date").alias("__snap"), place, F.col("disputed").alias("__d"))
     history = (
         latest.select("event_id", "snapshot_date")
         .join(prior, "event_id")
@@ -44,7 +46,7 @@ def event_features(typed: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_prior"),
             F.avg(F.col("__d").cast("double")).alias("prior_dispute_share"),
-            F.max_by(F.col("__d").cast("double"), "__snap").alias("last_prior_disputed"),
+            F.max_by(F.col("__d").cast("double"), "__place").alias("last_prior_disputed"),
         )
     )
     amount = F.col("amount").cast("double")
@@ -72,7 +74,7 @@ def dispute_pipeline() -> Pipeline:
 
 
 def train_and_score(features: DataFrame, model_path: str, score_from: datetime.date = SCORE_FROM):
-    """Fit on events before ``score_from``, save the model, score the rest.
+    """Fit on events before ``score_from``, save the model to the new folder ``model_path``, score the rest.
 
     Returns (scores: event_id, p_dispute; auc or None when either class is missing among the scored).
     """
@@ -86,7 +88,7 @@ def train_and_score(features: DataFrame, model_path: str, score_from: datetime.d
         model: PipelineModel = dispute_pipeline().fit(train)
     finally:
         train.unpersist()
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     scored = model.transform(scored_set)
     p = vector_to_array("probability")[1]
     counts = scored_set.groupBy("label").count().collect()
@@ -98,7 +100,12 @@ def train_and_score(features: DataFrame, model_path: str, score_from: datetime.d
 
 
 def dispute_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score recent credit events with a dispute probability learnt from earlier events."""
+    """Score recent credit events with a dispute probability learnt from earlier events.
+
+    The area under the ROC curve on the scored events is stored beside the model, as ``<model>_evaluation``.
+    """
     features = event_features(typed_records(_lines(spark, tables_dir)))
-    scores, _ = train_and_score(features, scratch_dir(spark, "dispute_model"))
+    model_path = scratch_dir(spark, "dispute_model")
+    scores, auc = train_and_score(features, model_path)
+    spark.createDataFrame([(auc,)], "area_under_roc double").write.json(f"{model_path}_evaluation")
     return scores

@@ -1,8 +1,9 @@
-"""File outputs: JSON Lines folders named after entity and date."""
+"""File outputs: JSON Lines folders named after entity and date, checked rows by outcome."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 # Timestamps keep microseconds and their offset, so a read-back with the same format is exact.
@@ -27,3 +28,12 @@ def write_json_folder(
     out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
     return path
+
+
+def write_by_outcome(checked: DataFrame, path: str) -> None:
+    """Write checked rows in one pass: ``outcome=accepted`` holds those whose reason is 'ok', ``outcome=quarantine`` the rest.
+
+    Fails if ``path`` exists.
+    """
+    outcome = F.when(F.col("reason") == "ok", "accepted").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)

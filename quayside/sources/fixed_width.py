@@ -51,13 +51,14 @@ def feed_files_as_lines(files: DataFrame, path_col: str = "path", text_col: str
     )
 
 
-def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read a folder of feed files as (file_name, line_no, line).
 
+    ``encoding`` is one that Spark's ``decode`` knows, such as ``ISO-8859-1``.
+
     Each file is read whole (one row per file), so line numbers are exact whatever the split size;
     parallelism comes from the number of files.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), "value"
-    )
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), text.alias("value"))
     return feed_files_as_lines(files)

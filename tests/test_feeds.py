@@ -36,6 +36,13 @@ def test_fixed_width_offsets_and_short_lines(spark):
     ]
 
 
+def test_feed_files_in_another_encoding(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(folder, "a.txt", "HEAD\nMüller & Señor\n", encoding="latin-1")
+    lines = read_feed_files(spark, folder, encoding="ISO-8859-1").orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in lines] == [(1, "HEAD"), (2, "Müller & Señor")]
+
+
 def test_framing_of_tiny_files_and_audit(spark):
     rows = [("one", 1, "HDR only"), ("two", 1, "HDR x"), ("two", 2, "TRL000000000"),
             ("three", 1, "HDR y\r"), ("three", 2, "rec a" + " " * 313 + "20240102"), ("three", 3, "rec a" + " " * 313 + "20240102"),

@@ -7,8 +7,9 @@ import pytest
 
 from quayside.operators.cdc import change_capture, merge_by_key
 from quayside.operators.components import bipartite_components
-from quayside.operators.drift import drift_report
+from quayside.operators.drift import drift_report, table_drift
 from quayside.operators.trees import tree_rollup
+from quayside.plans.counterparty import evolve_and_load
 from quayside.session import fresh_table_name
 from quayside.sinks.files import write_json_folder
 from quayside.sinks.tables import create_partitioned_table, dynamic_partition_overwrite, static_partition_overwrite
@@ -39,6 +40,26 @@ def test_drift_statuses(spark):
     assert got["retyped"] == {"id": "type_changed"}
 
 
+def test_drift_of_live_tables(spark):
+    source = spark.createDataFrame([(1, "a", None), (2, None, None)], "ID int, name string, zip string")
+    target = spark.createDataFrame([(1, 5.0, "a")], "id bigint, score double, name string")
+    got = {r.column_name: (r.status, r.source_filled, r.target_filled) for r in table_drift(source, target).collect()}
+    assert got == {"id": ("type_changed", 2, 1), "name": ("moved", 1, 1), "zip": ("missing_in_target", 0, None),
+                   "score": ("missing_in_source", None, 1)}
+    empty = {r.column_name: r.source_filled for r in table_drift(source.limit(0), source).collect()}
+    assert empty == {"id": 0, "name": 0, "zip": 0}
+
+
+def test_evolved_table_gains_columns_once(spark):
+    table = _seeded_table(spark)
+    source = spark.createDataFrame([(8, "h", 1.5)], "K int, v string, extra double")
+    reports = [sorted(tuple(r) for r in evolve_and_load(source, table, {"p": "P1"}).collect()) for _ in range(2)]
+    kept = ("k", "type_kept", "int", "bigint")
+    assert reports == [[("extra", "added", "double", None), kept], [kept]]
+    assert spark.table(table).columns == ["k", "v", "extra", "p"]
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(2, "b", None, "P2"), (3, "c", None, "P3"), (8, "h", 1.5, "P1")]
+
+
 def test_change_capture_and_merge(spark):
     src = spark.createDataFrame([(1, "a", 1.0), (2, "b", None), (4, "d ", 4.0)], "k long, name string, lim double")
     tgt = spark.createDataFrame([(1, "a", 1.0), (2, "B", None), (3, "c", 3.0)], "k long, name string, lim double")
