@@ -9,8 +9,9 @@ their start, so words are segmented one by one and each task keeps the ids of th
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
 from functools import lru_cache
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -38,7 +39,7 @@ class PieceCodec:
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
             raise ValueError("only models that keep texts as they are and put a space in front are supported")
         self._pieces = ahocorasick.Automaton()
-        self._bytes, self._texts = {}, []
+        self._bytes, self._texts, self._characters = {}, [], set()
         lowest = 0.0
         for i, piece in enumerate(proto.pieces):
             text = b""
@@ -49,6 +50,8 @@ class PieceCodec:
                 if MARK in piece.piece.lstrip(MARK):
                     raise ValueError("pieces that hold a space after other characters are not supported")
                 self._pieces.add_word(piece.piece, (len(piece.piece), piece.score, i))
+                if len(piece.piece) == 1:
+                    self._characters.add(piece.piece)
                 text = piece.piece.replace(MARK, " ").encode()
                 lowest = min(lowest, piece.score)
             self._texts.append(text)
@@ -66,39 +69,22 @@ class PieceCodec:
         return PieceCodec(model)
 
     def _segment(self, word: str) -> bytes:
-        best, back = [0.0], [(0, -1)]
-
-        def close(single: bool) -> None:
-            """Finish a position: without a piece of its own, the last character may stand as bytes."""
-            end = len(best) - 1
-            if not single and best[end - 1] + self._unknown > best[end]:
-                best[end], back[end] = best[end - 1] + self._unknown, (1, -1)
-
-        single = True
-        for last, (length, score, piece) in self._pieces.iter(word):
-            while len(best) <= last + 1:
-                if len(best) > 1:
-                    close(single)
-                best.append(float("-inf"))
-                back.append((1, -1))
-                single = False
-            single |= length == 1
-            score += best[last + 1 - length]
-            if score > best[-1]:
-                best[-1], back[-1] = score, (length, piece)
-        while len(best) <= len(word):
-            if len(best) > 1:
-                close(single)
-            best.append(float("-inf"))
-            back.append((1, -1))
-            single = False
-        close(single)
+        edges = self._pieces.iter(word)  # by end position, longest piece first
+        if not self._characters.issuperset(word):  # a character without a piece of its own may stand as bytes
+            gaps = [(i, (1, self._unknown, -1)) for i, c in enumerate(word) if c not in self._characters]
+            edges = sorted([*edges, *gaps], key=itemgetter(0))
+        best, back = [0.0] + [float("-inf")] * len(word), [(1, -1)] * (len(word) + 1)
+        for last, (length, score, piece) in edges:
+            end = last + 1
+            score += best[end - length]
+            if score > best[end]:
+                best[end], back[end] = score, (length, piece)
         ids, end = [], len(word)
         while end:
             length, piece = back[end]
             ids += [piece] if piece >= 0 else [self._bytes[b] for b in reversed(word[end - length : end].encode())]
             end -= length
-        return np.array(ids[::-1], dtype=np.int32).tobytes()
+        return array("i", ids[::-1]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit numbers in native byte order; an empty text has none."""
