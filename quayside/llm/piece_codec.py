@@ -117,7 +117,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
-    return replace_columns(docs, {"piece_ids": encode(F.col("text").cast("string"))})
+    # Marked nondeterministic so that Spark runs it once per row, however many columns build on its result.
+    return replace_columns(docs, {"piece_ids": encode.asNondeterministic()(F.col("text").cast("string"))})
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
