@@ -116,24 +116,26 @@ def _phrases(text: Column) -> Column:
 def _discover(found: DataFrame) -> DataFrame:
     """Candidates introduced by high-confidence patterns, as (_row, spans)."""
     seeds = found.select(F.explode("_seeds").alias("s")).select("s.kind", "s.pattern", "s.value")
-    known = cut_lineage(seeds.where("pattern is not null").distinct(), "known_values")
+    times = F.count("*").alias("times")
+    known = cut_lineage(seeds.where("pattern is not null").groupBy("kind", "pattern", "value").agg(times), "known_values")
     others = found.select("_row", F.explode("_candidates").alias("s")).select("_row", "s.*")
     others = cut_lineage(others.drop("kind"), "candidate_values")
+    unknown = cut_lineage(others.groupBy("pattern", "value").agg(times), "candidate_counts")
     # How often a pattern occurs is counted in the texts that hold identifiers.
     phrases = found.select(F.explode("_phrases").alias("pattern"))
     seen = phrases.join(known.select("pattern").union(others.select("pattern")).distinct(), "pattern", "left_semi")
     seen = cut_lineage(seen.groupBy("pattern").agg(F.count("*").alias("seen")), "pattern_counts")
+    followed = known.select("pattern", "times").union(unknown.select("pattern", "times")).groupBy("pattern").agg(F.sum("times").alias("all"))
     values = known
     for _ in range(ROUNDS):
-        scores = values.groupBy("kind", "pattern").agg(F.count_distinct("value").alias("n"))
-        occurrences = known.union(others.select(F.lit("other").alias("kind"), "pattern", "value")).groupBy("pattern").agg(F.count_distinct("value").alias("all"))
-        good = scores.join(occurrences, "pattern").join(seen, "pattern", "left")
-        share = F.col("n") / F.greatest("all", F.coalesce("seen", F.lit(0)))
+        scores = values.groupBy("kind", "pattern").agg(F.count("*").alias("n"), F.sum("times").alias("times"))
+        good = scores.join(followed, "pattern").join(seen, "pattern", "left")
+        share = F.col("times") / F.greatest("all", F.coalesce("seen", F.lit(0)))
         good = good.where((F.col("n") >= MIN_VALUES) & (share >= MIN_SCORE)).groupBy("pattern").agg(F.max_by("kind", "n").alias("kind"))
         good = cut_lineage(good, "patterns")
-        new = others.join(good, "pattern").select("kind", "value").distinct()
-        learnt = others.join(new, "value").select("kind", "pattern", "value")
-        values = cut_lineage(known.union(learnt).distinct(), "known_values")
+        new = unknown.join(good, "pattern").select("kind", "value").distinct()
+        learnt = unknown.join(new, "value").select("kind", "pattern", "value", "times")
+        values = cut_lineage(known.union(learnt), "known_values")
     return others.join(good, "pattern").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("_found")
     )

@@ -53,6 +53,16 @@ def test_context_leads_to_unseen_identifiers(spark):
     assert new == {(50, "phone", "5550-1234")}
 
 
+def found_by_context(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(s.kind, r.text[s.start : s.end]) for r in find_personal_data(docs).collect() for s in r.personal_data if not s.seed}
+
+
+def test_copies_do_not_weaken_a_pattern(spark):
+    texts = [f"so please contact user{i}@mail.org today" for i in range(10)] * 3
+    assert found_by_context(spark, [*texts, "so please contact user@intranet today"]) == {("email", "user@intranet")}
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "é mail a@b.org, or 10.0.0.1!", "x"), (2, None, "y"), (3, "none", None)], "doc_id long, text string, value string")
     out = redact_personal_data(docs)
