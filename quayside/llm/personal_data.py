@@ -106,24 +106,28 @@ def _candidates(text: Column, seeds: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), F.filter(_matches(text, _CANDIDATE, "other"), likely))
 
 
-def _phrases(text: Column) -> Column:
-    """Hashes of all pairs of neighbouring words."""
-    words = F.array_remove(F.split(F.translate(F.lower(text), "\t\n\x0b\x0c\r", " " * 5), " "), "")
-    pairs = F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("a"), F.slice(words, 2, F.size(words)).alias("b"))
-    return F.transform(pairs, lambda p: F.xxhash64(F.concat_ws(" ", p["a"], p["b"])))
+def _phrases(docs: DataFrame) -> DataFrame:
+    """All pairs of neighbouring words in the texts of ``docs``, as the hashes that patterns have."""
+    text = F.lower(F.col("text").cast("string"))
+    words = docs.select(F.array_remove(F.split(F.translate(text, "\t\n\x0b\x0c\r", " " * 5), " "), "").alias("words")).where(F.size("words") > 1)
+    pairs = words.select(F.inline(F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("a"), F.slice("words", 2, F.size("words")).alias("b"))))
+    return pairs.select(F.xxhash64(F.concat_ws(" ", "a", "b")).alias("pattern"))
 
 
-def _discover(found: DataFrame) -> DataFrame:
-    """Candidates introduced by high-confidence patterns, as (_row, spans)."""
+def _discover(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Candidates introduced by high-confidence patterns, as (_row, spans); ``docs`` holds the texts."""
     seeds = found.select(F.explode("_seeds").alias("s")).select("s.kind", "s.pattern", "s.value")
     times = F.count("*").alias("times")
     known = cut_lineage(seeds.where("pattern is not null").groupBy("kind", "pattern", "value").agg(times), "known_values")
     others = found.select("_row", F.explode("_candidates").alias("s")).select("_row", "s.*")
     others = cut_lineage(others.drop("kind"), "candidate_values")
     unknown = cut_lineage(others.groupBy("pattern", "value").agg(times), "candidate_counts")
-    # How often a pattern occurs is counted in the texts that hold identifiers.
-    phrases = found.select(F.explode("_phrases").alias("pattern"))
-    seen = phrases.join(known.select("pattern").union(others.select("pattern")).distinct(), "pattern", "left_semi")
+    # Few word pairs introduce several values.  Only these are counted over all texts, and they are
+    # broadcast, so that the other pairs are dropped where they are read.
+    introduced = known.select("pattern", "value").union(unknown.select("pattern", "value")).distinct()
+    patterns = introduced.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_VALUES).select("pattern")
+    patterns = cut_lineage(patterns, "patterns")
+    seen = _phrases(docs).join(F.broadcast(patterns), "pattern", "left_semi")
     seen = cut_lineage(seen.groupBy("pattern").agg(F.count("*").alias("seen")), "pattern_counts")
     followed = known.select("pattern", "times").union(unknown.select("pattern", "times")).groupBy("pattern").agg(F.sum("times").alias("all"))
     values = known
@@ -155,10 +159,9 @@ def find_personal_data(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         "_seeds",
         _candidates(text, F.col("_seeds")).alias("_candidates"),
-        F.when(F.size("_seeds") > 0, _phrases(text)).alias("_phrases"),
     )
     found = cut_lineage(analysed, "personal_data")
-    joined = found.drop("_candidates", "_phrases").join(_discover(found), "_row", "left")
+    joined = found.drop("_candidates").join(_discover(found, docs), "_row", "left")
     span = lambda seed: lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(seed).alias("seed"))
     spans = F.concat(
         F.transform("_seeds", span(True)),

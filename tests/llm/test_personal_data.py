@@ -63,6 +63,12 @@ def test_copies_do_not_weaken_a_pattern(spark):
     assert found_by_context(spark, [*texts, "so please contact user@intranet today"]) == {("email", "user@intranet")}
 
 
+def test_phrases_count_in_texts_without_identifiers(spark):
+    texts = [f"so please contact user{i}@mail.org today" for i in range(10)]
+    texts += ["please contact the office"] * 20 + ["please contact 2024 people"]
+    assert found_by_context(spark, texts) == set()
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "é mail a@b.org, or 10.0.0.1!", "x"), (2, None, "y"), (3, "none", None)], "doc_id long, text string, value string")
     out = redact_personal_data(docs)
