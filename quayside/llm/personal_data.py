@@ -34,8 +34,12 @@ _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 _SPACE = r"[ \t-\r]"
 _WORD = r"[^ \t-\r]"
-_CANDIDATE = rf"(?<!{_WORD})[^ \t-\r0-9@]*+[0-9@]{_WORD}*+"
-_BEFORE = rf"({_WORD}+){_SPACE}+({_WORD}+){_SPACE}+$"
+# Numbers may be written in groups, up to ten of them (19 digits in pairs): a word of digits, brackets, dots,
+# hyphens and slashes goes on after a single space or a free-standing hyphen if another such word follows.
+_GROUP = r"[(]?+[0-9][0-9()./-]*+"
+_JOINED = rf"(?:[+]?+{_GROUP}(?<=[0-9)]) (?:- )?+(?={_GROUP}[^ \t-\r0-9A-Za-z@]*+(?!{_WORD}))){{0,9}}+"
+_CANDIDATE = rf"(?<!{_WORD}){_JOINED}[^ \t-\r0-9@]*+[0-9@]{_WORD}*+"
+_BEFORE = rf"(?<!{_WORD}){_WORD}++{_SPACE}++{_WORD}++{_SPACE}++$"
 
 
 def _digits(value: Column) -> Column:
@@ -73,13 +77,14 @@ def _matches(text: Column, form: str, kind: str) -> Column:
     def step(done: Column, x: Column) -> Column:
         start = done["end"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        before = F.right(x["gap"], F.lit(200))
-        words = F.concat_ws(" ", F.regexp_extract(before, _BEFORE, 1), F.regexp_extract(before, _BEFORE, 2))
-        pattern = F.when(F.length(words) > 1, F.xxhash64(F.lower(words)))
+        before = F.right(F.concat(done["before"], F.right(x["gap"], F.lit(200))), F.lit(200))
+        words = F.rtrim(F.regexp_replace(F.regexp_extract(before, _BEFORE, 0), f"{_SPACE}+", " "))
+        pattern = F.transform(F.array(words), lambda w: F.when(w != "", F.xxhash64(F.lower(w))))[0]
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), pattern.alias("pattern"))
-        return F.struct(end.alias("end"), F.array_append(done["spans"], span.cast(_SPAN)).alias("spans"))
+        after = F.right(F.concat(before, x["value"]), F.lit(200))
+        return F.struct(end.alias("end"), after.alias("before"), F.array_append(done["spans"], span.cast(_SPAN)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("before"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
     return F.aggregate(pairs, start, step, lambda done: done["spans"])
 
 
@@ -99,11 +104,20 @@ def seed_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column, seeds: Column) -> Column:
-    """Words with a digit or an at sign that touch no seed and could be an identifier."""
+    """Words with a digit or an at sign, and numbers in groups, that touch no seed and could be an identifier."""
+
+    def before_seed(c: Column) -> Column:
+        """A number in groups ends where a seed begins a new group."""
+        seed = F.array_min(F.transform(F.filter(seeds, lambda s: (c["start"] < s["start"]) & (s["start"] < c["end"])), lambda s: s["start"]))
+        own = F.substring(c["value"], F.lit(1), seed - c["start"])
+        value = F.regexp_replace(own, "[ -]+$", "")
+        cut = F.struct(c["kind"], c["start"], (c["start"] + F.length(value)).alias("end"), value.alias("value"), c["pattern"])
+        return F.when(own.endswith(" "), cut.cast(_SPAN)).otherwise(c)
+
     free = lambda c: ~F.exists(seeds, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     digits = lambda c: F.length(F.regexp_replace(c["value"], "[^0-9]", "")) >= MIN_DIGITS
     likely = lambda c: c["pattern"].isNotNull() & (c["value"].contains("@") | digits(c)) & free(c)
-    return F.when(text.rlike("[0-9@]"), F.filter(_matches(text, _CANDIDATE, "other"), likely))
+    return F.when(text.rlike("[0-9@]"), F.filter(F.transform(_matches(text, _CANDIDATE, "other"), before_seed), likely))
 
 
 def _phrases(docs: DataFrame) -> DataFrame:

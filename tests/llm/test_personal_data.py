@@ -69,6 +69,16 @@ def test_phrases_count_in_texts_without_identifiers(spark):
     assert found_by_context(spark, texts) == set()
 
 
+def test_numbers_in_groups_and_after_other_numbers(spark):
+    texts = [f"so please call +1 555 01{i:02d} 777 today" for i in range(40)]
+    unseen = ["(555) 123-4567", "0151 2345678", "0151 - 2345679", "01 23 45 67 89"]
+    texts += [f"room 12 please call {number} today" for number in unseen]
+    texts += ["in 12 please call 5550-1234 3rd floor", "please call 5550-1235 10.0.0.1 now"]
+    assert found_by_context(spark, texts) == {("phone", v) for v in [*unseen, "5550-1234", "5550-1235"]}
+    short = [f"room {i} call +1 555 01{i:02d} 777 today" for i in range(40)] + ["room 12 call 5550-1234"] * 2
+    assert found_by_context(spark, [t.replace(f"room {i}", "room 12") for i, t in enumerate(short)]) == {("phone", "5550-1234")}
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "é mail a@b.org, or 10.0.0.1!", "x"), (2, None, "y"), (3, "none", None)], "doc_id long, text string, value string")
     out = redact_personal_data(docs)
