@@ -128,6 +128,20 @@ def _phrases(docs: DataFrame) -> DataFrame:
     return pairs.select(F.xxhash64(F.concat_ws(" ", "a", "b")).alias("pattern"))
 
 
+def _good_patterns(known: DataFrame, unknown: DataFrame, totals: DataFrame) -> DataFrame:
+    """(pattern, kind) of the patterns that score high; ``totals`` tells how often each pattern occurs."""
+    values = known
+    for i in range(ROUNDS):
+        scores = values.groupBy("kind", "pattern").agg(F.count("*").alias("n"), F.sum("times").alias("times")).join(totals, "pattern")
+        good = scores.where((F.col("n") >= MIN_VALUES) & (F.col("times") / F.col("total") >= MIN_SCORE))
+        good = cut_lineage(good.groupBy("pattern").agg(F.max_by("kind", "n").alias("kind")), "patterns")
+        if i < ROUNDS - 1:
+            new = unknown.join(good, "pattern").select("kind", "value").distinct()
+            learnt = unknown.join(new, "value").select("kind", "pattern", "value", "times")
+            values = cut_lineage(known.union(learnt), "known_values")
+    return good
+
+
 def _discover(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Candidates introduced by high-confidence patterns, as (_row, spans); ``docs`` holds the texts."""
     seeds = found.select(F.explode("_seeds").alias("s")).select("s.kind", "s.pattern", "s.value")
@@ -136,24 +150,18 @@ def _discover(found: DataFrame, docs: DataFrame) -> DataFrame:
     others = found.select("_row", F.explode("_candidates").alias("s")).select("_row", "s.*")
     others = cut_lineage(others.drop("kind"), "candidate_values")
     unknown = cut_lineage(others.groupBy("pattern", "value").agg(times), "candidate_counts")
-    # Few word pairs introduce several values.  Only these are counted over all texts, and they are
-    # broadcast, so that the other pairs are dropped where they are read.
-    introduced = known.select("pattern", "value").union(unknown.select("pattern", "value")).distinct()
-    patterns = introduced.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_VALUES).select("pattern")
-    patterns = cut_lineage(patterns, "patterns")
-    seen = _phrases(docs).join(F.broadcast(patterns), "pattern", "left_semi")
-    seen = cut_lineage(seen.groupBy("pattern").agg(F.count("*").alias("seen")), "pattern_counts")
-    followed = known.select("pattern", "times").union(unknown.select("pattern", "times")).groupBy("pattern").agg(F.sum("times").alias("all"))
-    values = known
-    for _ in range(ROUNDS):
-        scores = values.groupBy("kind", "pattern").agg(F.count("*").alias("n"), F.sum("times").alias("times"))
-        good = scores.join(followed, "pattern").join(seen, "pattern", "left")
-        share = F.col("times") / F.greatest("all", F.coalesce("seen", F.lit(0)))
-        good = good.where((F.col("n") >= MIN_VALUES) & (share >= MIN_SCORE)).groupBy("pattern").agg(F.max_by("kind", "n").alias("kind"))
-        good = cut_lineage(good, "patterns")
-        new = unknown.join(good, "pattern").select("kind", "value").distinct()
-        learnt = unknown.join(new, "value").select("kind", "pattern", "value", "times")
-        values = cut_lineage(known.union(learnt), "known_values")
+    followed = known.select("pattern", "times").union(unknown.select("pattern", "times")).groupBy("pattern").agg(F.sum("times").alias("total"))
+    followed = cut_lineage(followed, "pattern_totals")
+    # A pattern occurs at least as often as a value follows it.  Scored by that, and with all kinds taken as
+    # one, every good pattern passes and few others do, so only these are counted over all texts.  They are
+    # broadcast, so that all other word pairs are dropped where they are read.
+    of_any_kind = known.groupBy(F.lit("any").alias("kind"), "pattern", "value").agg(F.sum("times").alias("times"))
+    possible = _good_patterns(of_any_kind, unknown, followed).select("pattern")
+    seen = _phrases(docs).join(F.broadcast(possible), "pattern", "left_semi")
+    seen = seen.groupBy("pattern").agg(F.count("*").alias("seen"))
+    totals = followed.join(possible, "pattern").join(seen, "pattern", "left")
+    totals = cut_lineage(totals.select("pattern", F.greatest("total", "seen").alias("total")), "pattern_totals")
+    good = _good_patterns(known, unknown, totals)
     return others.join(good, "pattern").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("_found")
     )
