@@ -35,8 +35,8 @@ def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """Keep one document of each group of near duplicates, linked from a similarity of 80 percent."""
+    return without_near_duplicates(docs, min_percent=80)
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

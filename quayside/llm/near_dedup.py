@@ -1,8 +1,9 @@
 """Near-duplicate documents by MinHash with tensored bands, confirmed on full shingle sets.
 
-A document's shingle set is hashed by two small collections of ``SIDE`` bands each; every pair of one band
-from either collection is a table key.  That gives SIDE * SIDE keys from 2 * SIDE bands, so the number of
-minhashes grows with the square root of the number of tables.
+A document's shingle set is hashed by two small collections of ``side`` bands each; every pair of one band
+from either collection is a table key.  That gives side * side keys from 2 * side bands, so the number of
+minhashes grows with the square root of the number of tables.  The lower the similarity asked for, the more
+bands there are.
 
 Documents with equal sets are one class from the start.  Documents that share a key and have similar
 signatures form families, found by a search that compares each newly reached document only with those
@@ -13,6 +14,7 @@ into blocks and every pair of blocks is checked, so no task holds more than two
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,10 @@ from quayside.session import cut_lineage, read_table
 
 SHINGLE = 5
 MIN_PERCENT = 85
-SIDE = 6  # bands per collection; 36 tables
+RECALL = 0.999  # share of the pairs at exactly the similarity asked for that meet in a table
 BAND = 2  # minhashes per band
 BLOCK_DOCUMENTS = 20_000
 BUCKET_BYTES = 8 << 20
-_HASHES = 2 * SIDE * BAND
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (_HASHES, 2), dtype=np.uint64) | np.uint64(1)
 _NO_DOCUMENT = -(1 << 63)
 
 
@@ -48,39 +48,51 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
                 yield window_hashes(words[a:b], b - a, b - a) if b > a else words[:0]
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, prints, minima = [], [], []
-        for shingles in shingle_sets(batch.column(1)):
-            sizes.append(len(shingles))
-            prints.append([mix(shingles, seed).sum(dtype=np.uint64) for seed in (1, 2)])
-            minima.append(np.array([(shingles * a + b).min() for a, b in _FACTORS]).tobytes() if len(shingles) else None)
-        halves = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(minima, pa.binary())],
-            names=["doc", "n", "print1", "print2", "minima"],
-        )
+def _bands(min_percent: int) -> int:
+    """Bands per collection with which ``RECALL`` of the pairs at ``min_percent`` share a table key."""
+    same = (min_percent / 100) ** BAND
+    return next(side for side in count(1) if (1 - (1 - same) ** side) ** 2 >= RECALL)
 
 
-_ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("signature", "u1", _HASHES)])
+def _sketch(side: int) -> Callable:
+    factors = np.random.default_rng(11).integers(1, 1 << 63, (2 * side * BAND, 2), dtype=np.uint64) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, prints, minima = [], [], []
+            for shingles in shingle_sets(batch.column(1)):
+                sizes.append(len(shingles))
+                prints.append([mix(shingles, seed).sum(dtype=np.uint64) for seed in (1, 2)])
+                minima.append(np.array([(shingles * a + b).min() for a, b in factors]).tobytes() if len(shingles) else None)
+            halves = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(minima, pa.binary())],
+                names=["doc", "n", "print1", "print2", "minima"],
+            )
+
+    return run
+
+
+def _entry(side: int) -> np.dtype:
+    return np.dtype([("key", "<u8"), ("doc", "<i8"), ("signature", "u1", 2 * side * BAND)])
 
 
-def _table_keys(buckets: int) -> Callable:
+def _table_keys(side: int, buckets: int) -> Callable:
     """Function over batches of (doc, minima) that deals out one entry per document and table to hash buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch.column(0).to_numpy()
-            minima = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint64).reshape(len(docs), 2, SIDE, BAND)
+            minima = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint64).reshape(len(docs), 2, side, BAND)
             bands = np.zeros(minima.shape[:3], dtype=np.uint64)
             for k in range(BAND):
                 bands = mix(bands ^ minima[..., k], k)
-            table = np.arange(SIDE * SIDE, dtype=np.uint64).reshape(SIDE, SIDE)
+            table = np.arange(side * side, dtype=np.uint64).reshape(side, side)
             keys = mix(mix(bands[:, 0, :, None], 3) + bands[:, 1, None, :] + table)
-            entries = np.zeros((len(docs), SIDE * SIDE), dtype=_ENTRY)
+            entries = np.zeros((len(docs), side * side), dtype=_entry(side))
             entries["key"] = keys.reshape(len(docs), -1)
             entries["doc"] = docs[:, None]
-            entries["signature"] = mix(minima.reshape(len(docs), 1, _HASHES)).astype(np.uint8)
+            entries["signature"] = mix(minima.reshape(len(docs), 1, 2 * side * BAND)).astype(np.uint8)
             entries = entries.ravel()
             bucket = (entries["key"] >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
@@ -109,14 +121,14 @@ def _search(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarr
     return labels
 
 
-def _families(min_percent: int) -> Callable:
+def _families(side: int, min_percent: int) -> Callable:
     # Of the minhashes outside the shared key, so many agree for all but one in thousands of similar pairs.
     share = min_percent / 100
-    free = _HASHES - 2 * BAND
+    free = 2 * side * BAND - 2 * BAND
     least = int(2 * BAND + free * share - 3.3 * (free * share * (1 - share)) ** 0.5)
 
     def run(table: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(table["entries"].to_pylist()), dtype=_ENTRY)
+        entries = np.frombuffer(b"".join(table["entries"].to_pylist()), dtype=_entry(side))
         order = np.argsort(entries["key"], kind="stable")
         keys = entries["key"][order]
         borders = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
@@ -180,18 +192,19 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, block_docum
     for that document).  Rows that share a doc_id are one document with several texts.  Rows without doc_id
     count as one document before all others, with a null component_id.  Other columns are ignored.
     """
+    side = _bands(min_percent)
     keyed = docs.select(document_key().alias("doc"), F.col("text").cast("string"))
-    sketches = cut_lineage(keyed.mapInArrow(_sketch, "doc long, n long, print1 long, print2 long, minima binary"), "sketches")
+    sketches = cut_lineage(keyed.mapInArrow(_sketch(side), "doc long, n long, print1 long, print2 long, minima binary"), "sketches")
     filled, same = sketches.where("n > 0"), ["n", "print1", "print2"]
     classes = cut_lineage(filled.groupBy(*same).agg(F.min("doc").alias("hub")), "set_classes")
     members = filled.join(classes, same)
     copies = members.where("doc <> hub").select("doc", "hub")
 
     # Of documents with equal sets, the first one stands for all in the search.
-    size = classes.count() * SIDE * SIDE * _ENTRY.itemsize
+    size = classes.count() * side * side * _entry(side).itemsize
     heads = members.where("doc = hub").select("doc", "minima")
-    entries = heads.mapInArrow(_table_keys(size // BUCKET_BYTES + 1), "bucket int, entries binary")
-    similar = entries.groupBy("bucket").applyInArrow(_families(min_percent), "doc long, hub long")
+    entries = heads.mapInArrow(_table_keys(side, size // BUCKET_BYTES + 1), "bucket int, entries binary")
+    similar = entries.groupBy("bucket").applyInArrow(_families(side, min_percent), "doc long, hub long")
     families = cut_lineage(_components(similar), "families")
 
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / block_documents).cast("int").alias("blocks"))

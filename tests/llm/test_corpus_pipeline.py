@@ -6,6 +6,13 @@ import corpus_pipeline
 from quayside.session import cut_lineage, read_table
 
 
+def test_near_copies_from_80_percent_on_are_dropped(spark, tmp_path):
+    words = lambda start, n: " ".join(map(str, range(start, start + n)))
+    texts = [f"{words(0, 86)} {words(1000, 9)}", f"{words(0, 86)} {words(2000, 9)}"]  # 82 of 100 shingles are common
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()] == [0]
+
+
 def test_stages_hand_documents_on(spark, small_dir):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

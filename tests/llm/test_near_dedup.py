@@ -57,6 +57,14 @@ def test_equals_brute_force(spark, seed, copies, block):
     assert sorted((tuple(r) for r in out.collect()), key=repr) == brute_force(rows)
 
 
+def test_finds_pairs_at_exactly_the_similarity_asked_for(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join(str(rng.randrange(1 << 40)) for _ in range(n))
+    pairs = [(words(84), i) for i in range(3000)]  # 80 common shingles and 10 of each text's own
+    docs = spark.createDataFrame([(2 * i + k, f"{common} {words(10)}") for common, i in pairs for k in (0, 1)], "doc_id long, text string")
+    assert near_duplicates(docs, min_percent=80).where("not kept").count() >= 0.998 * len(pairs)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(map(str, range(100)))
     docs = spark.createDataFrame([(3, text, "a"), (2, text + " x", "b"), (9, "other", "c")], "doc_id long, text string, hub string")
