@@ -25,8 +25,8 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    """Drop documents that fail the quality rules, and their host's boilerplate from the others."""
+    return _as_documents(judge_quality(docs).where("kept").withColumn("text", F.col("clean_text")), docs)
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

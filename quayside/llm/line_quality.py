@@ -1,7 +1,7 @@
 """Quality rules for documents: repetition and length within a text, boilerplate across a host.
 
-Lines that many different documents of one host hold are boilerplate.  A document that is little more
-than such lines is rejected.  Everything runs as DataFrame expressions.
+Lines that many different documents of one host hold are boilerplate.  They are removed, and a document
+that is little more than such lines is rejected.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -70,8 +70,12 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
 
 
-def _boilerplate_words(docs: DataFrame, max_documents: int) -> DataFrame:
-    """Per (doc, print): the number of words in lines that more than ``max_documents`` documents of the host hold.
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACES))))
+
+
+def _boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
+    """Per (doc, print): the lines that more than ``max_documents`` documents of the host hold, as hashes, and their words' number.
 
     Copies of one document must not turn its lines into boilerplate, so documents are told apart, for
     each line, by the company it keeps: the smallest and the largest hash among their other lines.
@@ -79,7 +83,7 @@ def _boilerplate_words(docs: DataFrame, max_documents: int) -> DataFrame:
     hashed = F.transform(
         _lines(F.col("text")),
         lambda line: F.struct(
-            F.xxhash64(F.lower(F.btrim(line, F.lit(SPACES)))).alias("line"), F.size(words_of(line)).alias("words")
+            _line_hash(line).alias("line"), F.size(words_of(line)).alias("words")
         ),
     )
     rows = docs.select("doc", "print", "host", hashed.alias("lines"))
@@ -94,14 +98,14 @@ def _boilerplate_words(docs: DataFrame, max_documents: int) -> DataFrame:
     documents = lines.select("host", "line", "company").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
     common = cut_lineage(documents.where(F.col("n") > max_documents).select("host", "line"), "common_lines")
     found = lines.select("doc", "print", "host", "line", "words").join(common, ["host", "line"])
-    return found.groupBy("doc", "print").agg(F.sum("words").alias("common_words"))
+    return found.groupBy("doc", "print").agg(F.sum("words").alias("common_words"), F.collect_set("line").alias("common_lines"))
 
 
 def judge_quality(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Measures and a verdict for each document of ``docs`` (doc_id, text and the ``host`` column).
 
-    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, common_words, base_failed and kept,
-    replacing columns of these names; all other columns stay.  A document fails the base rules with fewer
+    Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, common_words, base_failed, kept and
+    clean_text (the text without the lines that count as common), replacing columns of these names; all other columns stay.  A document fails the base rules with fewer
     than ten words, or with over a fifth of its words in repeated five-word windows.  It is also rejected
     if it holds lines that over ``max_documents`` documents of its host share and fewer than ten words
     are left without them.  Null texts have no words; documents without a host share one.  Repeated rows get equal verdicts.
@@ -109,7 +113,7 @@ def judge_quality(docs: DataFrame, host: str = "source", max_documents: int = MA
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc"), F.xxhash64("text", "doc_id", host).alias("print")]
     keyed = docs.select(*key, F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), text.alias("text"))
-    common = _boilerplate_words(keyed, max_documents)
+    common = _boilerplate(keyed, max_documents)
     measured = replace_columns(
         docs.select("*", key[0].alias("_doc"), key[1].alias("_print")),
         {
@@ -120,15 +124,17 @@ def judge_quality(docs: DataFrame, host: str = "source", max_documents: int = MA
             "n_repeat_words": repeated_words(words_of(text)).cast("long"),
         },
     )
-    common = common.select(F.col("doc").alias("_doc"), F.col("print").alias("_print"), F.col("common_words").alias("_common"))
+    common = common.select(F.col("doc").alias("_doc"), F.col("print").alias("_print"), F.col("common_words").alias("_common"), F.col("common_lines").alias("_common_lines"))
     joined = measured.join(common, ["_doc", "_print"], "left").drop("_doc", "_print")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     depleted = F.col("_common").isNotNull() & (F.col("n_words") - F.col("_common") < MIN_WORDS)
-    verdict = {"common_words": F.coalesce("_common", F.lit(0)), "base_failed": failed, "kept": ~failed & ~depleted}
-    return replace_columns(joined, verdict).drop("_common")
+    own_lines = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_common_lines", _line_hash(line)))
+    clean = F.when(F.col("_common_lines").isNull(), F.col("text").cast("string")).otherwise(F.array_join(own_lines, "\n"))
+    verdict = {"common_words": F.coalesce("_common", F.lit(0)), "base_failed": failed, "kept": ~failed & ~depleted, "clean_text": clean}
+    return replace_columns(joined, verdict).drop("_common", "_common_lines")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
+    """Quality measures, verdict and text without boilerplate of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return judge_quality(docs).drop("text", "source")

@@ -41,8 +41,10 @@ def test_documents_of_boilerplate_are_rejected_and_copies_are_not(spark):
     rows += [(200 + i, copied, "h1") for i in range(60)]
     rows += [(300, f"{banner}\n{menu}\nok", "h2")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    kept = {r.doc_id for r in judge_quality(docs, max_documents=20).where("kept").collect()}
-    assert kept == {*range(40), *range(200, 260), 300}
+    kept = {r.doc_id: r.clean_text for r in judge_quality(docs, max_documents=20).where("kept").collect()}
+    assert kept.keys() == {*range(40), *range(200, 260), 300}
+    own = lambda text, host: "\n".join(x for x in text.split("\n") if host != "h1" or x not in (banner, menu))
+    assert kept == {i: own(t, host) for i, t, host in rows if i in kept}
 
 
 def test_clashing_columns_and_empty_table(spark):
