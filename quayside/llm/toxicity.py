@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import in_training_part, replace_columns
-from quayside.session import read_table
+from quayside.session import cut_lineage, read_table
 
 TRAINING_DOCUMENTS = 20_000
 FEATURES = 2_000
@@ -97,15 +97,20 @@ def _fit(bags: list[tuple[int, list[list[int]]]], n: int, steps: int = 400) -> t
     return weights[:n], float(weights[n])
 
 
-def learn_toxicity(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_features: int = FEATURES) -> SentenceScorer:
-    """Fit the sentence model to ``labelled`` (doc_id, text, toxic 0 or 1).
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_features: int = FEATURES
+) -> SentenceScorer:
+    """Fit the sentence model to the texts of ``docs`` (doc_id, text) and their ``labels`` (doc_id, toxic 0 or 1).
 
-    Above ``max_documents`` rows, about so many are used, chosen by a hash of doc_id.  Features are the
-    ``max_features`` that speak most clearly for a toxic document.  Rows without text or label are ignored.
+    Of more than ``max_documents`` labels, about so many are used, chosen by a hash of doc_id before any text
+    is read.  Features are the ``max_features`` that speak most clearly for a toxic document.  Documents
+    without text or label are ignored.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"), "text")
+    usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     share = min(1.0, max_documents / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = docs.where("text is not null").select("doc_id", "text")
+    chosen = cut_lineage(texts.join(F.broadcast(sample), "doc_id"), "toxicity_sample")
     totals = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     counts = chosen.select("toxic", "text").mapInArrow(_count, "feature string, clean long, toxic long")
     counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -162,5 +167,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from the labels of the training part."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where(in_training_part()).select("doc_id", "toxic")
-    model = learn_toxicity(docs.join(labels, "doc_id"))
+    model = learn_toxicity(docs, labels)
     return score_toxicity(docs.select("doc_id", (~in_training_part()).alias("held_out"), "text"), model).drop("text")

@@ -18,7 +18,8 @@ def text(rng, bad):
 def test_labels_of_documents_lead_to_sentences(spark):
     rng = random.Random(4)
     rows = [(i, text(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(900, None, 1), (901, "x", None)]
-    model = learn_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     new = [(i, text(rng, i % 3 == 0), "s") for i in range(90)] + [(90, None, "s"), (91, "", "s"), (92, "tree " * 100_000, "s")]
     for r in score_toxicity(spark.createDataFrame(new, "doc_id long, text string, score string"), model).collect():
         bad = r.doc_id < 90 and r.doc_id % 3 == 0
@@ -28,7 +29,7 @@ def test_labels_of_documents_lead_to_sentences(spark):
 
 def test_no_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    assert score_toxicity(spark.createDataFrame([(1, "a")], "doc_id long, text string"), learn_toxicity(empty)).first().score == 0
+    assert score_toxicity(spark.createDataFrame([(1, "a")], "doc_id long, text string"), learn_toxicity(empty, empty)).first().score == 0
 
 
 def test_held_out_documents(spark, sf_dir):
