@@ -22,6 +22,7 @@ ROUNDS = 3
 MIN_VALUES = 3
 MIN_SCORE = 0.8
 MIN_DIGITS = 4
+PART = 16  # common phrases are ruled out on one in so many texts
 
 # Possessive quantifiers and look-behinds keep matching linear; the matches are those of the plain forms.
 _FORMS = {
@@ -153,14 +154,16 @@ def _discover(found: DataFrame, docs: DataFrame) -> DataFrame:
     followed = known.select("pattern", "times").union(unknown.select("pattern", "times")).groupBy("pattern").agg(F.sum("times").alias("total"))
     followed = cut_lineage(followed, "pattern_totals")
     # A pattern occurs at least as often as a value follows it.  Scored by that, and with all kinds taken as
-    # one, every good pattern passes and few others do, so only these are counted over all texts.  They are
-    # broadcast, so that all other word pairs are dropped where they are read.
+    # one, every good pattern passes and few others do, so only these are counted over all texts.
     of_any_kind = known.groupBy(F.lit("any").alias("kind"), "pattern", "value").agg(F.sum("times").alias("times"))
-    possible = _good_patterns(of_any_kind, unknown, followed).select("pattern")
-    seen = _phrases(docs).join(F.broadcast(possible), "pattern", "left_semi")
-    seen = seen.groupBy("pattern").agg(F.count("*").alias("seen"))
-    totals = followed.join(possible, "pattern").join(seen, "pattern", "left")
-    totals = cut_lineage(totals.select("pattern", F.greatest("total", "seen").alias("total")), "pattern_totals")
+    possible = followed.join(_good_patterns(of_any_kind, unknown, followed).select("pattern"), "pattern")
+    # Phrases that are too common already in a part of the texts are out for good.
+    part = _phrases(docs.where(F.pmod(F.xxhash64("text"), F.lit(PART)) == 0)).groupBy("pattern").agg(F.count("*").alias("seen"))
+    possible = possible.join(part, "pattern", "left").where(F.col("total") >= MIN_SCORE * F.coalesce("seen", F.lit(0)))
+    possible = cut_lineage(possible.select("pattern", "total"), "possible_patterns")
+    seen = _phrases(docs).join(possible, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("seen"))
+    totals = possible.join(seen, "pattern", "left").select("pattern", F.greatest("total", "seen").alias("total"))
+    totals = cut_lineage(totals, "pattern_totals")
     good = _good_patterns(known, unknown, totals)
     return others.join(good, "pattern").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("_found")
