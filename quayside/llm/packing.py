@@ -40,8 +40,10 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, tup
     while large:
         a = large[-1]
         at = bisect_right(large, capacity - a) - 1
+        if at >= 0 and large[at] == a and left[a] == 1:
+            at -= 1  # a single piece can't be its own partner, but the next smaller one fits too
         b = large[at] if at >= 0 else None
-        if b is None or (a == b and left[a] == 1):
+        if b is None:
             n, made = left[a], ((a, 1),)
         elif a == b:
             n, made = left[a] // 2, ((a, 2),)

@@ -42,6 +42,26 @@ def test_plan_places_every_piece_and_wastes_little(seed):
     assert sequences <= 1.02 * len(gaps) + 1
 
 
+def test_single_pieces_above_a_third_are_paired():
+    rng = random.Random(1)
+    for n in (2, 3, 100, 1000):
+        counts: dict[int, int] = defaultdict(int)
+        for _ in range(n):
+            counts[rng.randint(1366, 2048)] += 1
+        assert sum(number for number, _ in plan_sequences(counts, 4096)) == (n + 1) // 2
+    # Pairs above and below half of the capacity: as few sequences as any matching gives.
+    for _ in range(200):
+        lengths = [rng.randint(34, 99) for _ in range(rng.randint(1, 40))]
+        counts = {x: lengths.count(x) for x in lengths}
+        rest, pairs = sorted(lengths), 0
+        while len(rest) > 1:  # the longest with the shortest is a perfect matching for pairs only
+            if rest[0] + rest[-1] <= 100:
+                rest.pop(0)
+                pairs += 1
+            rest.pop()
+        assert sum(number for number, _ in plan_sequences(counts, 100)) == len(lengths) - pairs
+
+
 def test_word_tokenizer_equals_the_library(tokenizer_file):
     whole = Tokenizer.from_file(tokenizer_file)
     letters = "".join(map(chr, [*range(1, 0x250), 0x301, 0x3A3, 0x3C2, 0x130, 0x2028, 0x3000, 0x1F600, 0x4E2D, 0x5D0, 0xFB01]))
