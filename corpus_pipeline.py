@@ -7,6 +7,7 @@ with the same columns; ``run`` writes each result as Parquet in the session's sh
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,29 +20,36 @@ from quayside.llm.personal_data import redact_personal_data
 from quayside.session import cut_lineage, read_table
 
 
-def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` following the text."""
-    return changed.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
+def _changed(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that ``change`` leaves of ``docs``, with all other columns as they were.
+
+    ``n_chars`` follows the text.  The other columns travel in a struct, so their names can't clash with
+    those that an operator adds.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_document")
+    rows = change(docs.select("doc_id", "text", "source", others))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rows.select(*[new.get(c, F.col("_document").getField(c)).alias(c) for c in docs.columns])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and their host's boilerplate from the others."""
-    return _as_documents(judge_quality(docs).where("kept").withColumn("text", F.col("clean_text")), docs)
+    return _changed(docs, lambda rows: judge_quality(rows).where("kept").withColumn("text", F.col("clean_text")))
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds."""
-    return _as_documents(drop_repeated_lines(docs), docs)
+    return _changed(docs, drop_repeated_lines)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, linked from a similarity of 80 percent."""
-    return without_near_duplicates(docs, min_percent=80)
+    return _changed(docs, lambda rows: without_near_duplicates(rows, min_percent=80))
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return _as_documents(redact_personal_data(docs), docs)
+    return _changed(docs, redact_personal_data)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
