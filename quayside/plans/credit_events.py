@@ -80,10 +80,14 @@ def ingest_event_files(
 
 
 def ingest_feed_folder(
-    spark: SparkSession, path: str, table: str, layout=EVENT_RECORD_LAYOUT, partition: str = "snapshot_date"
+    spark: SparkSession, path: str, table: str, layout=EVENT_RECORD_LAYOUT, partition: str = "snapshot_date",
+    encodings: DataFrame | None = None,
 ) -> DataFrame:
-    """Load a folder of framed fixed-width files (see ``ingest_event_files``); returns the audit."""
-    return ingest_event_files(read_feed_files(spark, path), table, layout, partition)
+    """Load a folder of framed fixed-width files (see ``ingest_event_files``); returns the audit.
+
+    Files are UTF-8 unless ``encodings`` (file_name, encoding) names another one for them.
+    """
+    return ingest_event_files(read_feed_files(spark, path, encodings=encodings), table, layout, partition)
 
 
 def fixed_width_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

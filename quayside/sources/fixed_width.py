@@ -51,14 +51,23 @@ def feed_files_as_lines(files: DataFrame, path_col: str = "path", text_col: str
     )
 
 
-def read_feed_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str, encoding: str = "UTF-8", encodings: DataFrame | None = None) -> DataFrame:
     """Read a folder of feed files as (file_name, line_no, line).
 
-    ``encoding`` is one that Spark's ``decode`` knows, such as ``ISO-8859-1``.
+    ``encoding`` is one that Spark's ``decode`` knows, such as ``ISO-8859-1``.  Where files differ,
+    ``encodings`` (file_name, encoding) names those in another one.  Only line feeds end a line, not the
+    other characters that some encodings count as line breaks.
 
     Each file is read whole (one row per file), so line numbers are exact whatever the split size;
     parallelism comes from the number of files.
     """
-    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), text.alias("value"))
-    return feed_files_as_lines(files)
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
+    if encodings is None:
+        files = files.withColumn("encoding", F.lit(encoding))
+    else:
+        named = encodings.select(F.col("file_name").alias("name"), "encoding")
+        files = files.withColumn("name", F.regexp_extract("path", r"([^/]+)$", 1)).join(named, "name", "left")
+        files = files.withColumn("encoding", F.coalesce("encoding", F.lit(encoding)))
+    # The text reader hands on the bytes of a file as they are.
+    text = F.when(F.upper("encoding") == "UTF-8", F.col("value")).otherwise(F.expr("decode(CAST(value AS BINARY), encoding)"))
+    return feed_files_as_lines(files.select("path", text.alias("value")))

@@ -174,3 +174,13 @@ def test_unknown_conversion_target_is_refused(spark):
         assert "unknown target" in str(e)
     else:
         raise AssertionError("unknown target accepted")
+
+
+def test_files_in_different_encodings(spark, tmp_path):
+    # The next-line character counts as a line break in some readers; it must stay inside its line.
+    texts = {"a.txt": ("café\x85x\r\nö\n", "ISO-8859-1"), "b.txt": ("café\x85x\n€ ö", "UTF-8"), "c.txt": ("", "ISO-8859-1")}
+    for name, (text, encoding) in texts.items():
+        (tmp_path / name).write_bytes(text.encode(encoding))
+    encodings = spark.createDataFrame([("a.txt", "ISO-8859-1"), ("c.txt", "ISO-8859-1")], "file_name string, encoding string")
+    got = sorted(map(tuple, read_feed_files(spark, str(tmp_path), encodings=encodings).collect()))
+    assert got == [("a.txt", 1, "café\x85x\r"), ("a.txt", 2, "ö"), ("b.txt", 1, "café\x85x"), ("b.txt", 2, "€ ö")]
