@@ -87,3 +87,25 @@ def tree_rollup(nodes: DataFrame, scope: Sequence[str], node: str, parent: str)
         F.col("depth").cast("int").alias("depth"),
         F.coalesce("below", F.lit(0)).cast("long").alias("n_descendants"),
     )
+
+
+def subtree_values(nodes: DataFrame, values: DataFrame, scope: Sequence[str], node: str, parent: str, value: str) -> DataFrame:
+    """The distinct values that each node or any node below it holds, as (scope, node, value).
+
+    ``nodes`` is as for ``tree_rollup``; ``values`` has rows of (scope, node, value), any number per node.  Each
+    round passes values twice as far up as the one before, so deep chains take few rounds, and cycles end
+    once every chain is as long as its scope.
+    """
+    scope = list(scope)
+    chains = nodes.select(*scope, F.col(node).alias("id"), F.col(parent).alias("up")).where("up is not null")
+    chains = cut_lineage(chains.join(nodes.select(*scope, F.col(node).alias("up")), [*scope, "up"], "left_semi"), "chains")
+    held = cut_lineage(values.select(*scope, F.col(node).alias("id"), value).distinct(), "subtree_values")
+    largest = nodes.groupBy(*scope).count().agg(F.max("count")).first()[0] or 0
+    steps = 1
+    while steps <= largest and not chains.isEmpty():
+        above = held.join(chains, [*scope, "id"]).select(*scope, F.col("up").alias("id"), value)
+        held = cut_lineage(held.union(above).distinct(), "subtree_values")
+        further = chains.select(*scope, F.col("id").alias("up"), F.col("up").alias("next"))
+        chains = cut_lineage(chains.join(further, [*scope, "up"]).select(*scope, "id", F.col("next").alias("up")), "chains")
+        steps *= 2
+    return held.select(*scope, F.col("id").alias(node), value)

@@ -128,8 +128,7 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
             | ~(is_blank_of_width("closed_date", 8) | is_calendar_date("closed_date")),
             "bad_date",
         )
-        # An amount can be well written and still have more digits than its warehouse type.
-        .when(~is_decimal_text("amount") | F.trim("amount").try_cast(AMOUNT_TYPE).isNull(), "bad_amount")
+        .when(~is_decimal_text("amount"), "bad_amount")
         .when(~F.col("technical_flag").isin("0", "1") | ~F.col("dispute_flag").isin("O", "N"), "bad_flag")
         .otherwise("ok")
     )
@@ -154,7 +153,8 @@ def typed_records(lines: DataFrame) -> DataFrame:
     """Valid records converted to warehouse types.
 
     Text is space-trimmed (empty becomes null), dates parse as yyyyMMdd (a blank closed date is null),
-    the flags become booleans (technical '1', disputed 'O') and the amount a decimal(19,2).
+    the flags become booleans (technical '1', disputed 'O') and the amount a decimal(19,2), null if it has
+    more digits than that.
     """
     checked = quarantine_reason(header_trailer_trim(lines)).where(F.col("reason") == "ok")
     return checked.select(
@@ -400,7 +400,7 @@ SELECT file_name, line_no, reason FROM chk
 
 _NULLIF = "nullif(trim({0}, ' '), '') AS {0}"
 
-_TYPED_CTE = f"""
+TYPED_CTE = f"""
 {_CHECKED_CTE},
 typed AS (
   SELECT file_name, line_no, {", ".join(_NULLIF.format(c) for c in TEXT_FIELDS)},
@@ -409,17 +409,17 @@ typed AS (
          CASE WHEN closed_date <> '        ' THEN CAST(strptime(closed_date, '%Y%m%d') AS DATE) END AS closed_date,
          technical_flag = '1' AS technical, dispute_flag = 'O' AS disputed,
          {_NULLIF.format('contract_id')},
-         CAST(trim(amount, ' ') AS DECIMAL(19, 2)) AS amount
+         TRY_CAST(trim(amount, ' ') AS DECIMAL(19, 2)) AS amount
   FROM chk WHERE reason = 'ok')
 """
 
 FIXED_WIDTH_TYPED_LOAD_SQL = f"""
-WITH {_TYPED_CTE}
+WITH {TYPED_CTE}
 SELECT * FROM typed
 """
 
 _LATEST_CTE = f"""
-{_TYPED_CTE},
+{TYPED_CTE},
 latest AS (
   SELECT {", ".join(LATEST_COLUMNS)} FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id
@@ -433,7 +433,7 @@ SELECT * FROM latest
 """
 
 EVENT_STATUS_DAILY_COUNTS_SQL = f"""
-WITH {_TYPED_CTE}
+WITH {TYPED_CTE}
 SELECT snapshot_date, event_code, event_status, count(*) AS n_records,
        CAST(sum(amount) AS DECIMAL(38, 2)) AS total_amount
 FROM typed GROUP BY ALL
@@ -461,7 +461,7 @@ SELECT f.file_name, g.group_first, g.n_files FROM f JOIN g USING (body, n)
 """
 
 FEED_PARTY_RESOLUTION_SQL = f"""
-WITH {_TYPED_CTE},
+WITH {TYPED_CTE},
 pairs AS (SELECT bank_code, local_party_id, count(*) AS n_records FROM typed GROUP BY ALL),
 m AS (SELECT trim(bank_code, ' ') AS b, trim(local_party_id, ' ') AS p, min(counterparty_id) AS counterparty_id
       FROM src_counterparty GROUP BY ALL)
@@ -470,7 +470,7 @@ FROM pairs LEFT JOIN m ON pairs.bank_code = m.b AND pairs.local_party_id = m.p
 """
 
 EXACT_DISTINCT_PARTIES_BY_BANK_SQL = f"""
-WITH {_TYPED_CTE}
+WITH {TYPED_CTE}
 SELECT bank_code, count(DISTINCT local_party_id) AS n_parties FROM typed GROUP BY bank_code
 """
 
@@ -516,7 +516,7 @@ def feed_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 EVENT_STATUS_TRANSITIONS_SQL = f"""
-WITH {_TYPED_CTE},
+WITH {TYPED_CTE},
 snap AS (
   SELECT event_id, snapshot_date, event_code, event_status FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id, snapshot_date

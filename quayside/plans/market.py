@@ -557,7 +557,7 @@ def approx_trade_price_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 
 def approx_heavy_instruments(
-    spark: SparkSession, tables_dir: str, share: float = 0.045, rsd: float = 0.02
+    spark: SparkSession, tables_dir: str, share: float = 0.045, rsd: float = 0.02, final_rsd: float = 0.005
 ) -> DataFrame:
     """Instruments carrying about ``share`` or more of all distinct quote messages.
 
@@ -565,13 +565,16 @@ def approx_heavy_instruments(
     map-side: no shuffle of the messages themselves and no global deduplication.  The total is the
     sum of the per-instrument estimates (each message belongs to one instrument).  The default cut of
     4.5% sits between the must-report (5%) and must-not-report (4%) shares; a relative error of 2% on
-    an instrument's count is at most 0.1 point of share for the instruments near that cut.
+    an instrument's count is at most 0.1 point of share for the instruments near that cut.  The few
+    instruments above it are then estimated with a finer sketch, as 2% of the largest one may be much.
     """
     q = read_table(spark, tables_dir, "quotes").select("seq", "id").where(F.col("id").isNotNull())
-    per_id = q.groupBy("id").agg(F.approx_count_distinct("seq", rsd).alias("est_count"))
-    total = F.sum("est_count").over(Window.partitionBy())
-    with_share = per_id.select("id", "est_count", (F.col("est_count") / total).alias("share"))
-    return with_share.where(F.col("share") >= share)
+    per_id = q.groupBy("id").agg(F.approx_count_distinct("seq", rsd).alias("n"))
+    heavy = per_id.withColumn("total", F.sum("n").over(Window.partitionBy())).where(F.col("n") >= share * F.col("total"))
+    # At most 1 / share instruments can be heavy, so they are broadcast.
+    counted = q.join(F.broadcast(heavy.select("id", "total")), "id").groupBy("id", "total")
+    counted = counted.agg(F.approx_count_distinct("seq", final_rsd).alias("est_count"))
+    return counted.select("id", "est_count", (F.col("est_count") / F.col("total")).alias("share"))
 
 
 # --------------------------------------------------------------------------------------------------

@@ -16,6 +16,7 @@ CASES = [
     (mh.trade_markouts, mh.TRADE_MARKOUTS_SQL),
     (mh.trade_flow_daily, mh.TRADE_FLOW_DAILY_SQL),
     (mh.daily_closing_state, mh.DAILY_CLOSING_STATE_SQL),
+    (mh.instrument_return_correlation, mh.INSTRUMENT_RETURN_CORRELATION_SQL),
 ]
 
 
