@@ -14,7 +14,7 @@ tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.timecols import MS_PER_MINUTE, epoch_millis, floor_to, slice_index, utc_day
@@ -94,6 +94,15 @@ def trade_quote_fill(spark: SparkSession, tables_dir: str, slice_ms: int = FILL_
     return _sorted(filled.select(*FILL_COLUMNS), EVENT_ORDER)
 
 
+def global_slices(slice_ms: int, rows_without_time: int = 100_000) -> Column:
+    """Slices of the order (timestamp with nulls first, kind, seq) over all instruments, as ascending numbers.
+
+    Rows without a time come before all others, in slices of their own by kind and message number.
+    """
+    first = F.lit(-(1 << 62)) + F.when(F.col("kind") == "quote", 0).otherwise(1 << 61) + F.floor(F.col("seq") / rows_without_time)
+    return F.coalesce(slice_index("timestamp", slice_ms), first)
+
+
 WIDE_MEASURES = ["bid", "ask", "price", "quantity"]
 
 
@@ -142,7 +151,7 @@ def trade_quote_pivot(spark: SparkSession, tables_dir: str, slice_ms: int = PIVO
     ev = _events(spark, tables_dir)
     wide = pivot_fill(
         ev, key="id", order=EVENT_ORDER, values=WIDE_MEASURES, key_values=ids,
-        names=[f"w{i}" for i in range(1, len(ids) + 1)], bucket=slice_index("timestamp", slice_ms),
+        names=[f"w{i}" for i in range(1, len(ids) + 1)], bucket=global_slices(slice_ms),
     )
     return _sorted(wide, EVENT_ORDER)
 
@@ -557,7 +566,7 @@ def approx_trade_price_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 
 def approx_heavy_instruments(
-    spark: SparkSession, tables_dir: str, share: float = 0.045, rsd: float = 0.02, final_rsd: float = 0.005
+    spark: SparkSession, tables_dir: str, share: float = 0.045, rsd: float = 0.02, final_log_k: int = 16
 ) -> DataFrame:
     """Instruments carrying about ``share`` or more of all distinct quote messages.
 
@@ -566,14 +575,14 @@ def approx_heavy_instruments(
     sum of the per-instrument estimates (each message belongs to one instrument).  The default cut of
     4.5% sits between the must-report (5%) and must-not-report (4%) shares; a relative error of 2% on
     an instrument's count is at most 0.1 point of share for the instruments near that cut.  The few
-    instruments above it are then estimated with a finer sketch, as 2% of the largest one may be much.
+    instruments above it are then estimated with a finer sketch (0.4%), as 2% of the largest one may be much.
     """
     q = read_table(spark, tables_dir, "quotes").select("seq", "id").where(F.col("id").isNotNull())
     per_id = q.groupBy("id").agg(F.approx_count_distinct("seq", rsd).alias("n"))
     heavy = per_id.withColumn("total", F.sum("n").over(Window.partitionBy())).where(F.col("n") >= share * F.col("total"))
     # At most 1 / share instruments can be heavy, so they are broadcast.
     counted = q.join(F.broadcast(heavy.select("id", "total")), "id").groupBy("id", "total")
-    counted = counted.agg(F.approx_count_distinct("seq", final_rsd).alias("est_count"))
+    counted = counted.agg(F.hll_sketch_estimate(F.hll_sketch_agg("seq", final_log_k)).alias("est_count"))
     return counted.select("id", "est_count", (F.col("est_count") / F.col("total")).alias("share"))
 
 
