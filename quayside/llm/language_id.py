@@ -18,7 +18,7 @@ from quayside.llm.frames import in_training_part, replace_columns
 from quayside.session import read_table
 
 PROFILE = 400
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 5_000  # per language
 UNKNOWN = "und"
 _OTHERS = regex.compile(r"\P{L}+")
 
@@ -54,12 +54,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_profiles(labelled: DataFrame, size: int = PROFILE, max_documents: int = TRAINING_DOCUMENTS) -> dict[str, list[int]]:
     """The profile of each ``lang`` in ``labelled`` (doc_id, text, lang).
 
-    Above ``max_documents`` rows, about so many are used, chosen by a hash of doc_id.  Rows without text or
-    language are ignored.
+    Of a language with more than ``max_documents`` rows, about so many are used, chosen by a hash of doc_id; of
+    rarer ones, all are.  Rows without text or language are ignored.
     """
     usable = labelled.where("text is not null and lang is not null")
-    share = min(1.0, max_documents / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    found = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if not found:
+        return {}
+    used = F.create_map(*[F.lit(x) for lang, n in found.items() for x in (lang, max_documents / n)])
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < used[F.col("lang")] * (1 << 30))
     counts = chosen.select("lang", "text").mapInArrow(_count, "lang string, code long, n long")
     counts = counts.groupBy("lang", "code").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
