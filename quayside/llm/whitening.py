@@ -90,10 +90,17 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     # With S = n * base + rest, n * x - S is n * (x - base) - rest: no large numbers cancel each other.
     base = np.array([s // n for s in sums], dtype=np.int64)
     rest = np.array([s % n for s in sums], dtype=np.int64)
-    centred = lambda x: n * (x - base) - rest
+
+    def centred(x: np.ndarray) -> np.ndarray:
+        away = x - base
+        if n * float(np.abs(away).max(initial=0)) >= 2.0**62:
+            away = away.astype(object)  # whole numbers of any size
+        return n * away - rest
+
+    fractions = lambda rows: (rows / n).astype(np.float64)
 
     def products(x: np.ndarray) -> np.ndarray:
-        own = centred(x) / n
+        own = fractions(centred(x))
         return own.T @ own
 
     covariance = np.array(_summed(fitted, size, "double", products)).reshape(size, size) / n
@@ -105,7 +112,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     projection = directions[:, :kept] / np.sqrt(variances[:kept])
 
     def whitened_products(x: np.ndarray) -> np.ndarray:
-        own = np.hstack([centred(x) / n @ projection, np.ones((len(x), 1))])
+        own = np.hstack([fractions(centred(x)) @ projection, np.ones((len(x), 1))])
         return own.T @ own
 
     moments = np.array(_summed(fitted, size, "double", whitened_products)).reshape(kept + 1, kept + 1) / n
@@ -123,7 +130,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
                     pa.array(np.tile(np.arange(1, kept + 1, dtype=np.int32), count)),
                     pa.array(np.full(count * kept, n, dtype=np.int64)),
                     pa.array(_exact_squares(rows), pa.int64()).take(pa.array(each)),
-                    pa.array((rows / n @ projection).ravel()),
+                    pa.array((fractions(rows) @ projection).ravel()),
                     pa.array(np.tile(explained, count)),
                     pa.array(np.full(count * kept, identity_error)),
                 ],

@@ -72,3 +72,13 @@ def test_huge_deviations_are_null(spark):
     rows = [(i, [5e9 * i, 0.5]) for i in range(3)]
     got = whiten(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: r.deviation for r in got} == {0: None, 1: 0, 2: None}
+
+
+def test_many_vectors_with_large_entries(spark):
+    # 2**23 times the largest deviation exceeds a long, as with a few million distinct vectors.
+    rows = [(i, [float(i % 2) * 1.7e10 * (1 - i / 1e5), float(i)]) for i in range(4)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    many = vectors.union(spark.range(10, 9_000_010, 1, 8).selectExpr("id", "array(0D, id / 64D)")).where("vec_id < 4 or vec_id >= 10")
+    got = {r.vec_id: r for r in whiten(many).where("vec_id < 4 and component = 1").collect()}
+    assert got[1].n > 8_000_000 and got[1].deviation is None
+    assert abs(got[1].whitened) > 1000 and math.isclose(got[1].whitened, got[3].whitened, rel_tol=1e-3)
