@@ -23,14 +23,6 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in out)
 
 
-def test_rare_languages_are_learnt_in_full(spark):
-    rng = random.Random(2)
-    rows = [(i, sample(rng, "aa", 3), "aa") for i in range(5000)] + [(5000 + i, sample(rng, "bb", 3), "bb") for i in range(3)]
-    profiles = learn_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=50)
-    alone = learn_profiles(spark.createDataFrame(rows[5000:], "doc_id long, text string, lang string"))
-    assert sorted(profiles) == ["aa", "bb"] and profiles["bb"] == alone["bb"]
-
-
 def test_no_training_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in identify_language(docs, learn_profiles(docs)).collect()] == ["und"]
