@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import replace_columns
+from quayside.llm.line_quality import let
 from quayside.session import cut_lineage, read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -23,6 +24,8 @@ MIN_VALUES = 3
 MIN_SCORE = 0.8
 MIN_DIGITS = 4
 PART = 16  # common phrases are ruled out on one in so many texts
+BLOCK = 64  # steps whose values are gathered in one array
+CUT_BITS = 12  # texts are cut into stretches of 2**12 characters to be read from anywhere
 
 # Possessive quantifiers and look-behinds keep matching linear; the matches are those of the plain forms.
 _FORMS = {
@@ -67,26 +70,60 @@ def _is(kind: str) -> Callable[[Column], Column]:
 
 
 _SPAN = "struct<kind:string,start:int,end:int,value:string,pattern:bigint>"
+_MATCH = "struct<kind:string,start:int,end:int,value:string,before:string>"
+
+
+def _with_pattern(match: Column) -> Column:
+    """A match as a span: a hash of the two words before it (null if there are not two) replaces the text before it."""
+    words = F.rtrim(F.regexp_replace(F.regexp_extract(match["before"], _BEFORE, 0), f"{_SPACE}+", " "))
+    pattern = let(words, lambda w: F.when(w != "", F.xxhash64(F.lower(w))))
+    return F.struct(match["kind"], match["start"], match["end"], match["value"], pattern.alias("pattern")).cast(_SPAN)
+
+
+def _running(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """The values, of type ``kind``, that ``step(state, item)`` gives along ``items`` besides the next state.
+
+    Every step copies what has been gathered so far.  To keep long texts cheap, the states at the start of
+    short blocks are found first, and each block then gathers its own values.
+    """
+
+    def gather(done: Column, item: Column) -> Column:
+        after, value = step(done["state"], item)
+        return F.struct(after.alias("state"), F.array_append(done["values"], value.cast(kind)).alias("values"))
+
+    def values(block: Column, start: Column) -> Column:
+        none = F.array().cast(f"array<{kind}>")
+        return F.aggregate(block, F.struct(start.alias("state"), none.alias("values")), gather, lambda done: done["values"])
+
+    def next_start(starts: Column, block: Column) -> Column:
+        return F.array_append(starts, F.aggregate(block, F.element_at(starts, -1), lambda done, item: step(done, item)[0]))
+
+    def of_blocks(blocks: Column) -> Column:
+        starts = F.aggregate(F.slice(blocks, 1, F.size(blocks) - 1), F.array(state), next_start)
+        return F.flatten(F.zip_with(blocks, starts, values))
+
+    def of_items(own: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(own) / BLOCK).cast("int"))
+        return let(F.transform(numbers, lambda b: F.slice(own, b * BLOCK + 1, BLOCK)), of_blocks)
+
+    return let(items, of_items)
 
 
 def _matches(text: Column, form: str, kind: str) -> Column:
-    """Spans of all matches of ``form``, each with a hash of the two words before it (null if there are not two)."""
+    """All matches of ``form``, each with up to 200 characters of the text before it."""
     found = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     gaps = F.split(text, form, -1)
     pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"))
 
-    def step(done: Column, x: Column) -> Column:
+    def step(done: Column, x: Column) -> tuple[Column, Column]:
         start = done["end"] + F.length(x["gap"])
         end = start + F.length(x["value"])
         before = F.right(F.concat(done["before"], F.right(x["gap"], F.lit(200))), F.lit(200))
-        words = F.rtrim(F.regexp_replace(F.regexp_extract(before, _BEFORE, 0), f"{_SPACE}+", " "))
-        pattern = F.transform(F.array(words), lambda w: F.when(w != "", F.xxhash64(F.lower(w))))[0]
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), pattern.alias("pattern"))
+        match = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"))
         after = F.right(F.concat(before, x["value"]), F.lit(200))
-        return F.struct(end.alias("end"), after.alias("before"), F.array_append(done["spans"], span.cast(_SPAN)).alias("spans"))
+        return F.struct(end.alias("end"), after.alias("before")), match
 
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("before"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(pairs, start, step, lambda done: done["spans"])
+    return _running(pairs, F.struct(F.lit(0).alias("end"), F.lit("").alias("before")), step, _MATCH)
 
 
 def seed_spans(text: Column) -> Column:
@@ -99,26 +136,40 @@ def seed_spans(text: Column) -> Column:
     none = F.array().cast(f"array<{_SPAN}>")
     parts = []
     for kind in KINDS:
-        spans = F.filter(_matches(text, _FORMS[kind], kind), _is_valid(kind))
+        spans = F.transform(F.filter(_matches(text, _FORMS[kind], kind), _is_valid(kind)), _with_pattern)
         parts.append(F.when(text.contains(_NEEDS[kind]) & text.rlike(_FORMS[kind]), spans).otherwise(none))
     return F.concat(*parts)
 
 
 def _candidates(text: Column, seeds: Column) -> Column:
     """Words with a digit or an at sign, and numbers in groups, that touch no seed and could be an identifier."""
+    is_other = _is("other")
+    as_match = lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"], F.lit(None).cast("string").alias("before")).cast(_MATCH)
+    placed = lambda s: F.struct(s["start"].alias("start"), is_other(s).alias("other"), s.alias("span"))
+    ordered = F.sort_array(F.transform(F.concat(F.transform(seeds, as_match), _matches(text, _CANDIDATE, "other")), placed))
+
+    def step(busy: Column, x: Column) -> tuple[Column, Column]:
+        """``busy`` is where the seeds so far end."""
+        after = F.when(x["other"], busy).otherwise(F.greatest(busy, x["span"]["end"]))
+        return after, F.struct(busy.alias("busy"), x["span"].alias("span"))
+
+    def free(items: Column) -> Column:
+        def part(x: Column, i: Column) -> Column:
+            """Candidates don't overlap, so a seed that begins within one comes next.  A number in groups ends there."""
+            c, following = x["span"], F.get(items, i + 1)["span"]
+            own = F.substring(c["value"], F.lit(1), following["start"] - c["start"])
+            value = F.regexp_replace(own, "[ -]+$", "")
+            cut = F.struct(c["kind"], c["start"], (c["start"] + F.length(value)).alias("end"), value.alias("value"), c["before"])
+            broken = F.coalesce(~is_other(following) & (following["start"] < c["end"]), F.lit(False))
+            rest = F.when(~broken, c).when(own.endswith(" "), cut.cast(_MATCH))
+            return F.when(is_other(c) & (x["busy"] <= c["start"]), rest)
+
+        return F.transform(items, part)
 
-    def before_seed(c: Column) -> Column:
-        """A number in groups ends where a seed begins a new group."""
-        seed = F.array_min(F.transform(F.filter(seeds, lambda s: (c["start"] < s["start"]) & (s["start"] < c["end"])), lambda s: s["start"]))
-        own = F.substring(c["value"], F.lit(1), seed - c["start"])
-        value = F.regexp_replace(own, "[ -]+$", "")
-        cut = F.struct(c["kind"], c["start"], (c["start"] + F.length(value)).alias("end"), value.alias("value"), c["pattern"])
-        return F.when(own.endswith(" "), cut.cast(_SPAN)).otherwise(c)
-
-    free = lambda c: ~F.exists(seeds, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     digits = lambda c: F.length(F.regexp_replace(c["value"], "[^0-9]", "")) >= MIN_DIGITS
-    likely = lambda c: c["pattern"].isNotNull() & (c["value"].contains("@") | digits(c)) & free(c)
-    return F.when(text.rlike("[0-9@]"), F.filter(F.transform(_matches(text, _CANDIDATE, "other"), before_seed), likely))
+    likely = lambda c: c["value"].contains("@") | digits(c)
+    items = _running(ordered, F.lit(0), step, f"struct<busy:int,span:{_MATCH}>")
+    return F.when(text.rlike("[0-9@]"), F.filter(F.transform(F.filter(let(items, free), likely), _with_pattern), lambda c: c["pattern"].isNotNull()))
 
 
 def _phrases(docs: DataFrame) -> DataFrame:
@@ -202,18 +253,23 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans are replaced by the first one's kind.  Null texts stay null, and so do all other columns.
     """
     found = find_personal_data(docs)
-    spans = F.array_sort(F.transform("personal_data", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(F.col("text"), done["end"] + 1, s["start"] - done["end"])
-        mark = F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        new = F.struct(F.greatest(s["end"], done["end"]).alias("end"), F.array_append(done["parts"], F.concat(between, mark)).alias("parts"))
-        longer = F.struct(F.greatest(s["end"], done["end"]).alias("end"), done["parts"].alias("parts"))
-        return F.when(s["start"] >= done["end"], new).otherwise(longer)
-
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["end"] + 1, F.length("text")))
-    redacted = F.when(F.size("personal_data") > 0, F.aggregate(spans, start, step, rest)).otherwise(F.col("text"))
+    spans = F.sort_array(F.transform("personal_data", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def of_stretches(stretches: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.shiftright(start, CUT_BITS)
+            near = F.array_join(F.slice(stretches, first + 1, F.shiftright(end, CUT_BITS) - first + 1), "")
+            return F.substring(near, start - F.shiftleft(first, CUT_BITS) + 1, end - start)
+
+        def step(done: Column, s: Column) -> tuple[Column, Column]:
+            mark = F.concat(between(done, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+            return F.greatest(done, s["end"]), F.when(s["start"] >= done, mark).otherwise("")
+
+        parts = _running(spans, F.lit(0), step, "string")
+        return F.concat(F.array_join(parts, ""), between(F.array_max("personal_data.end"), F.length("text")))
+
+    stretches = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{1 << CUT_BITS}}}"), F.lit(0))
+    redacted = F.when(F.size("personal_data") > 0, let(stretches, of_stretches)).otherwise(F.col("text"))
     kept = [F.col(f"`{c}`") if c != "text" else redacted.alias("text") for c in docs.columns if c.lower() != "personal_data"]
     return found.select(*kept)
 

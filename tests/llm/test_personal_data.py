@@ -43,6 +43,14 @@ def test_very_long_words_take_linear_time(spark):
     assert [r.personal_data for r in find_personal_data(docs).collect()] == [[], [], []]
 
 
+def test_texts_full_of_identifiers(spark):
+    log = "".join(f"é user{i}@mail.org from 10.0.0.{i % 256}, id {i + 10_000}\n" for i in range(10_000))
+    docs = spark.createDataFrame([(1, log)], "doc_id long, text string")
+    spans = find_personal_data(docs).first().personal_data
+    assert [(s.kind, s.start, s.end) for s in spans if s.seed] == brute_force(log)
+    assert redact_personal_data(docs).first().text == re.sub(r"10[.][0-9.]+", "<IP>", re.sub(r"user\d+@mail.org", "<EMAIL>", log))
+
+
 def test_context_leads_to_unseen_identifiers(spark):
     rng = random.Random(7)
     filler = lambda: " ".join(rng.choice(["sun", "tree", "river", "stone", "1984", "cloud"]) for _ in range(20))
