@@ -1,6 +1,7 @@
 """Drift report, change capture, warehouse writes and graph operators on small built tables."""
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -116,6 +117,19 @@ def test_components_match_union_find(spark):
                    "p7": "p7", "p8": "p7", "p9": "p7"}
 
 
+def test_components_of_long_chains_take_few_shuffled_rounds(spark, caplog):
+    rng, edges = random.Random(3), []
+    for chain in range(4):
+        parties = rng.sample(range(chain * 1000, chain * 1000 + 300), 300)
+        edges += [(p, chain * 1000 + i + end) for i, p in enumerate(parties) for end in (0, 1)]
+    df = spark.createDataFrame(edges, "party long, contract long")
+    with caplog.at_level("INFO", logger="quayside.operators.components"):
+        found = bipartite_components(df, "party", "contract")
+    assert {(r.party, r.component) for r in found.collect()} == {(p, p // 1000 * 1000) for p, _ in edges}
+    assert 0 < len([m for m in caplog.messages if "components round" in m]) <= 8
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tree_rollup_with_absent_parent_and_cycle(spark):
     nodes = [(1, 1, None), (1, 2, 1), (1, 3, 2), (1, 4, 1), (1, 5, 99),  # 99 is absent: 5 is a root
              (1, 6, 7), (1, 7, 6), (1, 8, 6),  # 6 and 7 form a cycle; 8 leads into it
