@@ -95,12 +95,13 @@ def connected_party_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     typed = cut_lineage(typed_records(read_table(spark, tables_dir, "feed_lines")), "typed_records")
     known = resolve_parties(typed, read_table(spark, tables_dir, "src_counterparty")).where("counterparty_id is not null")
-    members = known.join(contract_groups(typed), ["bank_code", "local_party_id"]).select("counterparty_id", F.col("group_id").alias("contracts"))
+    # Parties and their groups grow with the feed, so they are shuffled and never broadcast through the driver.
+    members = known.join(contract_groups(typed).hint("merge"), ["bank_code", "local_party_id"]).select("counterparty_id", F.col("group_id").alias("contracts"))
     members = cut_lineage(members.distinct(), "group_members")
     heads = members.groupBy("contracts").agg(F.min("counterparty_id").alias("group_id"))
-    groups = members.join(heads, "contracts").groupBy("counterparty_id").agg(F.min("group_id").alias("group_id"))
+    groups = members.join(heads.hint("merge"), "contracts").groupBy("counterparty_id").agg(F.min("group_id").alias("group_id"))
     exposures = exposures_by_party(_elements(spark, tables_dir)[0]).withColumnRenamed("party_id", "counterparty_id")
-    joined = exposures.join(groups, "counterparty_id", "left")
+    joined = exposures.join(groups.hint("merge"), "counterparty_id", "left")
     return joined.groupBy("value_date", F.coalesce("group_id", "counterparty_id").alias("group_id"), "ccy").agg(
         F.count("counterparty_id").alias("n_counterparties"),
         F.sum("n_exposures").alias("n_exposures"),

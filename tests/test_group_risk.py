@@ -139,3 +139,8 @@ def test_exposures_without_limit(spark, sf_dir, documents):
     got = {tuple(r)[:3]: r.n_exposures for r in g.exposures_without_limit(spark, sf_dir).collect()}
     assert got == {k: len(v - {None}) for k, v in expected.items()} and got
     assert not {t.name for t in spark.catalog.listTables()} & {"tmp_exposure", "tmp_limit"}
+
+
+def test_connected_groups_are_not_broadcast(spark, small_dir):
+    plan = g.connected_party_exposure(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
