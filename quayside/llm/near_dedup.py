@@ -33,6 +33,7 @@ RECALL = 0.999  # share of the pairs at exactly the similarity asked for that me
 BAND = 2  # minhashes per band
 BLOCK_DOCUMENTS = 20_000
 BUCKET_BYTES = 8 << 20
+ENTRY_DOCUMENTS = 2_000  # documents whose table entries a task makes at once
 _NO_DOCUMENT = -(1 << 63)
 
 
@@ -81,7 +82,7 @@ def _table_keys(side: int, buckets: int) -> Callable:
     """Function over batches of (doc, minima) that deals out one entry per document and table to hash buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ENTRY_DOCUMENTS) for b in batches for i in range(0, len(b), ENTRY_DOCUMENTS)):
             docs = batch.column(0).to_numpy()
             minima = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint64).reshape(len(docs), 2, side, BAND)
             bands = np.zeros(minima.shape[:3], dtype=np.uint64)

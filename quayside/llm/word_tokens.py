@@ -1,9 +1,9 @@
 """Token ids of many texts under a word-level byte-pair tokenizer, with the ids of each word kept.
 
 Such a tokenizer drops white space and never merges across it, so a text's ids are the ids of its
-words in a row.  Each task keeps the ids of the words it has met.  New words made of common letters go
-through one call of a fast encoder built from the same merges; anything else goes to the tokenizer
-itself.
+words in a row.  Each task keeps the ids of the words it has met; when they become too many, those met
+only once make room.  New words made of common letters go through one call of a fast encoder built from
+the same merges; anything else goes to the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 600_000
 _WORD_END = "</w>"
 # Printable characters that normalisation leaves alone, apart from lower-casing: ASCII and Latin letters.
 _COMMON = regex.compile("[!-~¡-¬®-įı-ž]+")
@@ -54,6 +54,7 @@ class WordTokenizer:
         self._ends = np.array([len(p) > 1 and p[-1] == 0 for p in ranks])
         self._fast = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
         self._known: dict[bytes, bytes] = {}
+        self._met_again: set[bytes] = set()
 
     @staticmethod
     @lru_cache(maxsize=1)
@@ -64,19 +65,26 @@ class WordTokenizer:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
         split = [(t or "").encode().split() for t in texts]
-        new = set().union(*split) - self._known.keys()
-        if len(self._known) + len(new) > _KNOWN_WORDS:
-            self._known.clear()
-            new = set().union(*split)
-        self._learn(list(new))
+        present = set().union(*split)
+        if len(self._known) + len(present - self._known.keys()) > _KNOWN_WORDS:
+            self._make_room()
+        self._met_again.update(present & self._known.keys())
+        self._learn(list(present - self._known.keys()))
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
+    def _make_room(self) -> None:
+        often = self._met_again if 2 * len(self._met_again) <= _KNOWN_WORDS else ()
+        self._known = {word: self._known[word] for word in often}
+        self._met_again = set()
+
     def _learn(self, words: list[bytes]) -> None:
         common, parts, odd = [], [], []
+        together = b" ".join(words).decode()
+        specials = [s for s in self._specials if s in together]
         for word in words:
             text = word.decode()
-            if _COMMON.fullmatch(text) and not any(s in text for s in self._specials):
+            if _COMMON.fullmatch(text) and not (specials and any(s in text for s in specials)):
                 common.append(word)
                 parts.append(self._split.findall(text.lower()))
             else:

@@ -1,9 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from quayside.llm.near_dedup import near_duplicates, without_near_duplicates
+from quayside.llm.near_dedup import BAND, _table_keys, near_duplicates, without_near_duplicates
 
 
 def brute_force(rows, percent=85):
@@ -73,3 +75,12 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_table_entries_come_in_small_portions():
+    side, n = 8, 10_000
+    minima = np.random.default_rng(5).integers(0, 1 << 63, (n, 2 * side * BAND), dtype=np.uint64)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([m.tobytes() for m in minima])], names=["doc", "minima"])
+    made = [b.nbytes for b in _table_keys(side, 3)(iter([batch]))]
+    entry = 16 + 2 * side * BAND
+    assert sum(made) >= n * side * side * entry and max(made) < 8 << 20

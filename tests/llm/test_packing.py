@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from quayside.llm import word_tokens
 from quayside.llm.packing import END_OF_DOCUMENT, pack_documents, plan_sequences
 from quayside.llm.word_tokens import WordTokenizer
 
@@ -75,6 +76,22 @@ def test_word_tokenizer_equals_the_library(tokenizer_file):
         assert np.frombuffer(ids, dtype=np.uint32).tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_full_word_memory_keeps_the_words_met_again(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(word_tokens, "_KNOWN_WORDS", 100)
+    with open(tokenizer_file, "rb") as file:
+        tokenizer = WordTokenizer(file.read())
+    library = Tokenizer.from_file(tokenizer_file)
+    for k in range(20):
+        text = " ".join(["the", "harbour", *(f"berth{k}x{i}" for i in range(30))])
+        assert np.frombuffer(tokenizer.encode([text])[0], dtype=np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert {b"the", b"harbour"} <= tokenizer._known.keys() and len(tokenizer._known) <= 100
+    learned = []
+    monkeypatch.setattr(tokenizer, "_learn", learned.extend)
+    tokenizer._make_room()
+    tokenizer.encode(["the harbour"])
+    assert learned == [] and len(tokenizer._known) == 2
+
+
 def test_sequences_hold_all_tokens_without_gaps(spark, tokenizer_file):
     rng = random.Random(3)
     texts = [None, "", *(" ".join(rng.choice(["the", "cat", "42", "Öl"]) for _ in range(rng.randint(1, 150))) for _ in range(200))]
