@@ -1,13 +1,16 @@
 """Reports over each instrument's history, against DuckDB statements and brute force over made-up series."""
 
+import math
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.runs import previous_different
 from quayside.operators.slots import closing_values
-from quayside.operators.wide import latest_columns
+from quayside.operators.wide import _widen, latest_columns
 from quayside.plans import market, market_history as mh
 from quayside.session import read_table
 from tests.compare import assert_matches_sql, rows_of
@@ -72,3 +75,31 @@ def test_whole_market_view_with_many_instruments(spark, tmp_path):
     last = view.orderBy(F.desc("timestamp")).first()
     assert last["keys"] == [7 * i for i in range(n)] and last.latest_bid == [float(i) for i in range(n)]
     assert last.latest_ask == [None] * n and last.latest_price == [None, 5.0] + [None] * (n - 2)
+
+
+def _ordered_rows(own, keys, values):
+    return pa.RecordBatch.from_pydict({
+        "slot_no": pa.array([0] * len(keys), pa.int64()), "own": pa.array([own] * len(keys), pa.bool_()),
+        "id": pa.array(keys, pa.int64()), "price": pa.array(values, pa.float64()),
+    })
+
+
+def test_wide_rows_take_little_memory_beyond_their_own():
+    n, width = 200, 1000
+    batches = [_ordered_rows(False, range(width), [None] * width), _ordered_rows(True, range(n), [float(i) for i in range(n)])]
+    tracemalloc.start()
+    try:
+        (wide,) = _widen(1)(iter(batches))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert wide["latest_price"][n - 1].as_py() == [float(i) for i in range(n)] + [None] * (width - n)
+    assert peak < 1.3 * 2 * 8 * n * width  # keys and prices, 8 bytes each
+
+
+def test_wide_rows_keep_nan_and_rows_without_keys():
+    opening, own = _ordered_rows(False, [3, 5], [None, 1.0]), _ordered_rows(True, [None, 3, 5, 3], [9.0, math.nan, None, 2.0])
+    (wide,) = _widen(1)(iter([opening, own]))
+    assert repr(wide["latest_price"].to_pylist()) == "[[None, 1.0], [nan, 1.0], [nan, 1.0], [2.0, 1.0]]"
+    (without_keys,) = _widen(1)(iter([_ordered_rows(True, [None, None], [1.0, None])]))
+    assert without_keys["latest_price"].to_pylist() == [[], []]
